@@ -1,0 +1,13 @@
+"""A sink that keeps what a cycle writes, in place of a database table."""
+
+from __future__ import annotations
+
+
+class ListSink:
+    """Collects the rows of every write call, one list per call."""
+
+    def __init__(self):
+        self.batches = []
+
+    def __call__(self, df):
+        self.batches.append(df.collect())
