@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 import random
 
@@ -155,3 +157,29 @@ def test_split_equals_single_window_on_ticks(spark, sf001, keys):
     split = with_series_metrics(typed, spec, split_rows=40, chunk_rows=5)
     ok, why = same_rows(split.collect(), plain.collect())
     assert ok, why
+
+
+def test_session_settings_drive_the_split(spark, sf001):
+    typed = normalize_ticks(read_ticks(spark, sf001)).where(F.col("timestamp").isNotNull())
+    plain = with_series_metrics(typed, split_rows=None).collect()
+    spark.conf.set("spark.tickmetrics.series.splitRows", "30")
+    spark.conf.set("spark.tickmetrics.series.chunkRows", "9")
+    try:
+        split = with_series_metrics(typed)
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            split.explain(True)
+        assert "_halo" in out.getvalue()
+        ok, why = same_rows(split.collect(), plain)
+        assert ok, why
+    finally:
+        spark.conf.unset("spark.tickmetrics.series.splitRows")
+        spark.conf.unset("spark.tickmetrics.series.chunkRows")
+
+
+def test_results_ignore_input_order_and_partitioning(spark, sf001):
+    typed = normalize_ticks(read_ticks(spark, sf001)).where(F.col("timestamp").isNotNull())
+    base = with_series_metrics(typed, split_rows=None).collect()
+    shuffled = typed.repartition(13).orderBy(F.rand(3))
+    ok, why = same_rows(with_series_metrics(shuffled, split_rows=None).collect(), base)
+    assert ok, why

@@ -118,7 +118,8 @@ def test_whitelist_and_envelopes(landed):
     env = {r.fetch_id: r for r in responses.build_envelopes(landed).collect()}
     assert env[1].timestamp == "2026-03-02 00:00:01"
     assert env[2].data == []
-    assert env[1].data[1] is None or all(v is None for v in env[1].data[1])
+    assert env[1].data[1] is not None and all(v is None for v in env[1].data[1])
+    assert env[1].data[0].id == "a" and env[1].data[0].current_price == 1.5
 
 
 def test_publish_round_trip(spark, landed):

@@ -18,7 +18,7 @@ from tickmetrics.functions.wire import (
     poll_stamp,
     whitelist_coin,
 )
-from tickmetrics.schemas import COIN_FIELDS, TICK_COLUMNS
+from tickmetrics.schemas import COIN, COIN_FIELDS, TICK_COLUMNS
 
 
 def validate_responses(responses: DataFrame) -> DataFrame:
@@ -71,12 +71,15 @@ def build_envelopes(responses: DataFrame) -> DataFrame:
     """``fetch_id, timestamp, data``: each accepted response as one envelope.
 
     ``timestamp`` is the fetch time to the second; ``data`` keeps the array's
-    order with each element reduced to the eight typed coin fields.
+    order with each element reduced to the eight typed coin fields. A null
+    element becomes a coin whose eight fields are NULL, as it is published.
     """
+    empty_coin = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in COIN.fields])
+    data = F.transform(coins_from_json("body"), lambda c: F.when(c.isNull(), empty_coin).otherwise(c))
     return validate_responses(responses).select(
         "fetch_id",
         poll_stamp("fetched_at").alias("timestamp"),
-        coins_from_json("body").alias("data"),
+        data.alias("data"),
     )
 
 

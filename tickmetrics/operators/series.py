@@ -33,8 +33,12 @@ SMA_ROWS = 5
 EMA_ROWS = 3
 
 # Series above this many rows are split into time chunks (see module doc).
+# Sessions can override both with the settings below; "off" disables splits.
 DEFAULT_SPLIT_ROWS = 4_000_000
 DEFAULT_CHUNK_ROWS = 1_000_000
+SPLIT_ROWS_CONF = "spark.tickmetrics.series.splitRows"
+CHUNK_ROWS_CONF = "spark.tickmetrics.series.chunkRows"
+FROM_SESSION = "session"
 # Hot series are joined to their chunk plan by broadcast up to this many.
 BROADCAST_PLAN_LIMIT = 200_000
 
@@ -89,8 +93,8 @@ def with_series_metrics(
     lags: tuple[int, int] = (SHORT_LAG, LONG_LAG),
     sma_rows: int = SMA_ROWS,
     ema_rows: int = EMA_ROWS,
-    split_rows: int | None = DEFAULT_SPLIT_ROWS,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    split_rows: int | str | None = FROM_SESSION,
+    chunk_rows: int | str = FROM_SESSION,
 ) -> DataFrame:
     """Add per-series metrics to every row of ``df``.
 
@@ -103,8 +107,11 @@ def with_series_metrics(
     deviation of values, not returns, over the ``sma_rows`` frame) and
     ``is_last`` (true on the series' final row).
 
-    ``split_rows=None`` always uses one window partition per series.
+    ``split_rows=None`` always uses one window partition per series; by
+    default both thresholds come from the session settings
+    ``spark.tickmetrics.series.splitRows`` and ``...chunkRows``.
     """
+    split_rows, chunk_rows = _thresholds(df, split_rows, chunk_rows)
     if split_rows is not None:
         plan = _hot_series_plan(df, spec, split_rows, chunk_rows)
         if plan is not None:
@@ -113,6 +120,16 @@ def with_series_metrics(
     return df.withColumns(_metric_columns(w, spec.value, lags, sma_rows, ema_rows))
 
 
+def _thresholds(df: DataFrame, split_rows, chunk_rows) -> tuple[int | None, int]:
+    conf = df.sparkSession.conf
+    if split_rows == FROM_SESSION:
+        value = str(conf.get(SPLIT_ROWS_CONF, str(DEFAULT_SPLIT_ROWS))).strip().lower()
+        split_rows = None if value in ("off", "none", "false", "") else int(value)
+    if chunk_rows == FROM_SESSION:
+        chunk_rows = int(conf.get(CHUNK_ROWS_CONF, str(DEFAULT_CHUNK_ROWS)))
+    return split_rows, max(1, int(chunk_rows))
+
+
 def _hot_series_plan(df: DataFrame, spec: SeriesSpec, split_rows: int, chunk_rows: int) -> DataFrame | None:
     """Chunk plan for the series above ``split_rows`` rows, or None if none is.
 
