@@ -197,36 +197,17 @@ def _split_series_metrics(
         .where(F.col("_r") <= depth)
     )
 
-    # Chunk ordinals and running tail counts per hot series (one row per chunk).
-    w_chunks = Window.partitionBy(*keys).orderBy("_chunk")
-    chunks = (
-        tails.groupBy(*keys, "_chunk")
-        .agg(F.count(F.lit(1)).alias("_m"))
-        .withColumn("_j", F.row_number().over(w_chunks))
-        .withColumn("_cum", F.sum("_m").over(w_chunks.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    )
-
-    # A tail row of chunk i reaches forward into chunk j when fewer than
-    # `depth` rows lie between it and chunk j's first row.
-    src_chunks = chunks.select(*[F.col(k).alias(f"_sk{i}") for i, k in enumerate(keys)],
-                               F.col("_chunk").alias("_src_chunk"), F.col("_j").alias("_i"),
-                               F.col("_cum").alias("_cum_i"))
-    src = tails.join(
-        src_chunks,
-        _null_safe_on(tails, src_chunks, [*[(k, f"_sk{i}") for i, k in enumerate(keys)], ("_chunk", "_src_chunk")]),
-    ).withColumn("_d", F.explode(F.sequence(F.lit(1), F.lit(depth) - F.col("_r") + F.lit(1))))
-    dst_chunks = chunks.select(*[F.col(k).alias(f"_dk{i}") for i, k in enumerate(keys)],
-                               F.col("_chunk").alias("_target"), F.col("_j").alias("_tj"),
-                               (F.col("_cum") - F.col("_m")).alias("_cum_before"))
+    # In series order the tail rows hold, for every chunk, the last `depth`
+    # rows before the next chunk starts. A chunk's final row (`_r == 1`) names
+    # the next chunk; each tail row is halo for the next chunk of every chunk
+    # that ends within `depth` tail rows of it. This is one window over the
+    # small tail table (about `depth` rows per chunk), keyed by series.
+    w_tail = Window.partitionBy(*keys).orderBy(F.col("_chunk").asc(), F.col("_r").desc())
     halo = (
-        src.join(
-            dst_chunks,
-            _null_safe_on(src, dst_chunks, [(k, f"_dk{i}") for i, k in enumerate(keys)])
-            & (src["_i"] + src["_d"] == dst_chunks["_tj"]),
-        )
-        .where(F.col("_r") + F.col("_cum_before") - F.col("_cum_i") <= F.lit(depth))
-        .select(*columns, F.col("_target").alias("_chunk"), F.lit(None).cast("long").alias("_last_chunk"),
-                F.lit(True).alias("_halo"))
+        tails.withColumn("_next", F.when(F.col("_r") == 1, F.lead("_chunk").over(w_tail)))
+        .withColumn("_targets", F.collect_list("_next").over(w_tail.rowsBetween(Window.currentRow, depth - 1)))
+        .select(*columns, F.explode("_targets").alias("_chunk"))
+        .select(*columns, "_chunk", F.lit(None).cast("long").alias("_last_chunk"), F.lit(True).alias("_halo"))
     )
 
     main = chunked.select(*columns, "_chunk", "_last_chunk", F.lit(False).alias("_halo"))
