@@ -67,9 +67,19 @@ def ntz_literal(value: str | _dt.datetime) -> Column:
 
 
 def epoch_micros(col: Column | str) -> Column:
-    """Microseconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ column."""
+    """Microseconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ column.
+
+    Taken from the day-time interval ``col - epoch``, which Spark computes on
+    the zone-less values; going through the zoned type would shift times that
+    fall in a daylight-saving gap of the session's zone.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), c)
+    iv = c - F.expr(_EPOCH)
+    days = F.extract(F.lit("DAY"), iv).cast("long")
+    hours = F.extract(F.lit("HOUR"), iv).cast("long")
+    minutes = F.extract(F.lit("MINUTE"), iv).cast("long")
+    seconds = (F.extract(F.lit("SECOND"), iv) * F.lit(1_000_000)).cast("long")
+    return ((days * 24 + hours) * 60 + minutes) * F.lit(60_000_000) + seconds
 
 
 def from_epoch_micros(col: Column) -> Column:
