@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tests_cycle_support import ListSink
+from conftest import same_rows
 from test_series import AS_OF, hand_series
-from tickmetrics.plans.cycle import CycleSinks, run_analytics_cycle
+from tests_cycle_support import ListSink
+from tickmetrics.operators.cycles import cycle_metrics, cycle_replay
+from tickmetrics.operators.lookback import normalize_ticks
+from tickmetrics.plans.cycle import CycleSinks, lookback_metrics, run_analytics_cycle
+from tickmetrics.schemas import METRIC_COLUMNS
+from tickmetrics.sources.tables import read_ticks
 
 
 def _sinks():
@@ -39,3 +44,15 @@ def test_nothing_rankable_still_replaces_boards(spark):
     run_analytics_cycle(ticks.where(F.col("id") == "short"), AS_OF, sinks)
     assert len(history.batches[0]) == 10
     assert gainers.batches == [[]] and losers.batches == [[]]
+
+
+def test_each_replayed_cycle_equals_a_bounded_cycle(spark, sf001):
+    ticks = read_ticks(spark, sf001)
+    replayed = cycle_replay(cycle_metrics(normalize_ticks(ticks)))
+    ends = sorted({r.cycle_end for r in replayed.select("cycle_end").distinct().collect()})
+    for end in (ends[0], ends[len(ends) // 2], ends[-1]):
+        text = end.strftime("%Y-%m-%d %H:%M:%S")
+        single = lookback_metrics(ticks, text, "7 minutes", end=text).select(*METRIC_COLUMNS)
+        one = replayed.where(F.col("cycle_end") == F.lit(text).cast("timestamp_ntz")).select(*METRIC_COLUMNS)
+        ok, why = same_rows(one.collect(), single.collect())
+        assert ok, (end, why)

@@ -13,7 +13,7 @@ from tickmetrics.sources.tables import read_messages, read_responses, read_ticks
 from tickmetrics.sources.topic import read_topic_stream, stream_glob
 from tickmetrics.streaming.ingest import backfill, read_tick_table, start_tick_ingest
 from tickmetrics.streaming.publish import read_published, read_response_stream, start_publish
-from tickmetrics.streaming.replay import read_cycle_table, read_tick_stream, start_cycle_replay
+from tickmetrics.streaming.replay import CycleRefresher, read_cycle_table, read_tick_stream, start_cycle_replay
 
 
 def _split(df, n):
@@ -80,3 +80,18 @@ def test_live_cycle_replay_equals_batch(spark, sf001, scratch):
     expected = cycle_replay(cycle_metrics(normalize_ticks(read_ticks(spark, sf001)))).collect()
     ok, why = same_rows(read_cycle_table(spark, f"{scratch}/out").collect(), expected)
     assert ok, why
+
+
+def test_retried_batch_changes_nothing(spark, sf001, scratch):
+    ticks = read_ticks(spark, sf001)
+    first, second = _split(ticks, 2)
+    refresher = CycleRefresher(f"{scratch}/store", f"{scratch}/out")
+    refresher(first, 0)
+    refresher(second, 1)
+    once = read_cycle_table(spark, f"{scratch}/out").collect()
+    refresher(second, 1)
+    ok, why = same_rows(read_cycle_table(spark, f"{scratch}/out").collect(), once)
+    assert ok, why
+    expected = cycle_replay(cycle_metrics(normalize_ticks(ticks))).collect()
+    ok, why = same_rows(once, expected)
+    assert ok, why

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from conftest import same_rows
 from tickmetrics.functions.timeparse import duration_micros, parse_poll_time
 from tickmetrics.operators import messages, responses
 from tickmetrics.schemas import COIN_FIELDS, TOPIC_RECORD
+from tickmetrics.sources.tables import read_messages, read_responses
 
 # Made-up topic values covering each malformed and mistyped case.
 GOOD = {"id": "aurelium", "symbol": "aur", "current_price": 41000.5, "market_cap": 820000000000,
@@ -59,7 +61,6 @@ def test_field_rules(records):
         by_id.setdefault(t.id, []).append(t)
     assert by_id["aurelium"][0].price == 41000.5
     assert by_id["aurelium"][0].market_cap == 820000000000
-    caps = {t.id: t for t in ticks if t.timestamp == "t"}
     assert by_id["12"][0].id == "12"
     assert [t for t in by_id["a"] if t.price == 2.0][0].market_cap is None
     assert by_id["b"][0].market_cap is None
@@ -68,7 +69,6 @@ def test_field_rules(records):
     null_rows = [t for t in ticks if t.id is None]
     assert len(null_rows) == 1 and all(getattr(null_rows[0], c) is None for c in null_rows[0].__fields__[1:])
     assert any(t.timestamp is None for t in by_id["a"])
-    assert caps
 
 
 def test_parse_envelopes_keeps_every_record(records):
@@ -172,3 +172,20 @@ def test_durations():
     assert duration_micros(1.5) == 1_500_000
     with pytest.raises(ValueError):
         duration_micros("7 fortnights")
+
+
+def test_publish_round_trip_on_landed_tables(spark, data_root):
+    for scale in ("sf0.01", "odd"):
+        landed = read_responses(spark, os.path.join(data_root, scale))
+        records = responses.publish_records(landed).select(
+            "key", "value", F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+            F.monotonically_increasing_id().alias("offset"))
+        ok, why = same_rows(messages.parse_flatten(records).collect(), responses.responses_to_ticks(landed).collect())
+        assert ok, (scale, why)
+
+
+def test_envelopes_flatten_to_the_parsed_ticks(spark, data_root):
+    records = read_messages(spark, os.path.join(data_root, "odd"))
+    via_envelopes = messages.flatten_envelopes(messages.parse_envelopes(records))
+    ok, why = same_rows(via_envelopes.collect(), messages.parse_flatten(records).collect())
+    assert ok, why

@@ -3,9 +3,9 @@
 Row-frame windows cannot run on a streaming DataFrame, and a late tick
 changes the metrics of every row after it in its cycle. So each micro-batch:
 
-1. tags its ticks with their cycles and appends them to a tick store
-   partitioned by cycle number (in a folder of its own, overwritten if the
-   batch is retried, so a retry never doubles rows);
+1. tags its ticks with their cycles and adds them to a tick store
+   partitioned by cycle number and batch id (a retried batch overwrites its
+   own folders, so a retry never doubles rows);
 2. recomputes the metrics of exactly the cycles the batch touched, from all
    stored ticks of those cycles (partition pruning reads nothing else);
 3. replaces those cycles' partitions of the output table (dynamic partition
@@ -57,13 +57,16 @@ class CycleRefresher:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tagged = assign_cycles(normalize_ticks(batch), self.lookback, self.interval)
-        tagged = tagged.withColumn("cycle", self._cycle_no())
-        (tagged.write.mode("overwrite").partitionBy("cycle")
-         .parquet(f"{self.store}/batch={batch_id}"))
+        tagged = tagged.withColumn("cycle", self._cycle_no()).withColumn("batch", F.lit(batch_id))
+        # Store layout cycle=<n>/batch=<id>: a retried batch overwrites its own
+        # folders, and a recompute lists only the folders of touched cycles.
+        (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("cycle", "batch").parquet(self.store))
         touched = [r["cycle"] for r in tagged.select("cycle").distinct().collect()]
         if not touched:
             return
-        stored = spark.read.parquet(self.store).where(F.col("cycle").isin(touched)).drop("batch")
+        folders = [f"{self.store}/cycle={n}" for n in touched]
+        stored = spark.read.option("basePath", self.store).parquet(*folders).drop("batch")
         metrics = with_series_metrics(stored, CYCLE_SPEC, **self.series_options)
         rows = cycle_replay(metrics).withColumn("cycle", self._cycle_no())
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
