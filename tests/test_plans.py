@@ -45,3 +45,10 @@ def test_wire_jobs_are_narrow(spark, sf001):
         text = _formatted(job(spark, sf001))
         assert _count(text, "Exchange") == 0, job.__name__
         assert "PythonUDF" not in text and "ArrowEvalPython" not in text, job.__name__
+
+
+def test_snapshot_trims_each_series_before_the_shuffle(spark, sf001):
+    text = _formatted(analytics.latest_snapshot(spark, sf001))
+    partial = text.find("WindowGroupLimit")
+    assert partial != -1 and "Partial" in text
+    assert _count(text, "Exchange") == 1

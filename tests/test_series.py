@@ -15,7 +15,7 @@ from conftest import same_rows
 from helpers import series_metrics
 from tickmetrics.operators import ranking
 from tickmetrics.operators.lookback import normalize_ticks
-from tickmetrics.operators.series import SeriesSpec, with_series_metrics
+from tickmetrics.operators.series import SeriesSpec, last_row_metrics, with_series_metrics
 from tickmetrics.plans.cycle import lookback_metrics
 from tickmetrics.sources.tables import read_ticks
 
@@ -183,3 +183,17 @@ def test_results_ignore_input_order_and_partitioning(spark, sf001):
     shuffled = typed.repartition(13).orderBy(F.rand(3))
     ok, why = same_rows(with_series_metrics(shuffled, split_rows=None).collect(), base)
     assert ok, why
+
+
+@pytest.mark.parametrize("keys", [("id",), ("cycle_end", "id")])
+def test_last_row_metrics_equal_full_metrics(spark, keys):
+    rows = _odd_rows(seed=11)
+    df = spark.createDataFrame(rows, "timestamp timestamp_ntz, id string, symbol string, price double")
+    df = df.withColumn("cycle_end", F.date_trunc("hour", "timestamp").cast("timestamp_ntz"))
+    spec = SeriesSpec(keys=keys)
+    cols = ["cycle_end", "timestamp", "id", "symbol", "price", "change_1min", "change_5min", "sma", "ema",
+            "volatility"]
+    full = with_series_metrics(df, spec, split_rows=None).where("is_last").select(*cols).collect()
+    last = last_row_metrics(df, spec).select(*cols).collect()
+    ok, why = same_rows(last, full)
+    assert ok, why

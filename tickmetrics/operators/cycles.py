@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickmetrics.functions.timeparse import duration_micros, epoch_micros, floor_div, from_epoch_micros
 from tickmetrics.operators.lookback import DEFAULT_LOOKBACK
 from tickmetrics.operators.ranking import TOP_K, boards_by_group, rankable
-from tickmetrics.operators.series import SeriesSpec, with_series_metrics
+from tickmetrics.operators.series import SeriesSpec, last_row_metrics, with_series_metrics
 from tickmetrics.schemas import METRIC_COLUMNS
 
 DEFAULT_INTERVAL = "6 minutes"
@@ -55,19 +55,31 @@ def cycle_metrics(
     return with_series_metrics(tagged, CYCLE_SPEC, **series_options)
 
 
+def cycle_latest(
+    typed: DataFrame,
+    lookback: str = DEFAULT_LOOKBACK,
+    interval: str = DEFAULT_INTERVAL,
+) -> DataFrame:
+    """Each series' last row in every replayed cycle, with that cycle's metrics.
+
+    Only the last rows of each (cycle, series) are shuffled; see
+    ``last_row_metrics``.
+    """
+    return last_row_metrics(assign_cycles(typed, lookback, interval), CYCLE_SPEC)
+
+
 def cycle_replay(metrics: DataFrame) -> DataFrame:
     """The metrics history that repeated cycles would append."""
     return metrics.select("cycle_end", *METRIC_COLUMNS)
 
 
-def cycle_snapshots(metrics: DataFrame) -> DataFrame:
-    """Each series' last row in every cycle, with that cycle's metrics."""
-    return metrics.where(F.col("is_last")).select("cycle_end", *METRIC_COLUMNS)
+def cycle_snapshots(latest: DataFrame) -> DataFrame:
+    """The snapshot each scheduled run saw: ``cycle_latest`` rows, metric columns."""
+    return latest.select("cycle_end", *METRIC_COLUMNS)
 
 
-def cycle_leaderboards(metrics: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Top ``k`` gainers and losers of every replayed cycle."""
-    latest = metrics.where(F.col("is_last"))
+def cycle_leaderboards(latest: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Top ``k`` gainers and losers of every replayed cycle, from ``cycle_latest`` rows."""
     return boards_by_group(rankable(latest), ["cycle_end"], k)
 
 

@@ -218,6 +218,33 @@ def _split_series_metrics(
     return out.where(~F.col("_halo")).drop("_chunk", "_last_chunk", "_halo")
 
 
+def last_row_metrics(
+    df: DataFrame,
+    spec: SeriesSpec = SeriesSpec(),
+    *,
+    lags: tuple[int, int] = (SHORT_LAG, LONG_LAG),
+    sma_rows: int = SMA_ROWS,
+    ema_rows: int = EMA_ROWS,
+) -> DataFrame:
+    """Each series' final row with its metrics, from the series' last rows only.
+
+    The final row's metrics look back at most ``depth`` rows (the longest lag
+    or frame), so only the last ``depth + 1`` rows of each series are kept:
+    ``row_number() <= depth + 1`` over the reversed order plans as a
+    window-group limit that trims every series to that many rows per input
+    partition *before* the shuffle. A hot series therefore moves a few rows
+    per task instead of its whole history, and no split is needed. The
+    metrics equal those ``with_series_metrics`` gives the final row; rows
+    tied on every order column are interchangeable.
+    """
+    depth = max(max(lags), sma_rows - 1, ema_rows - 1)
+    w_rev = Window.partitionBy(*spec.keys).orderBy(*spec.reverse_order())
+    last = df.withColumn("_r", F.row_number().over(w_rev)).where(F.col("_r") <= depth + 1).drop("_r")
+    w = Window.partitionBy(*spec.keys).orderBy(*spec.order())
+    metrics = last.withColumns(_metric_columns(w, spec.value, lags, sma_rows, ema_rows))
+    return metrics.where(F.col("is_last"))
+
+
 def series_metric_names(lags: tuple[int, int] = (SHORT_LAG, LONG_LAG)) -> list[str]:
     """Names of the columns ``with_series_metrics`` adds, in order."""
     return [f"price_lag{lags[0]}", f"price_lag{lags[1]}", "change_1min", "change_5min", "sma", "ema",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickmetrics.operators import lookback as lb
 from tickmetrics.operators import ranking
-from tickmetrics.operators.series import with_series_metrics
+from tickmetrics.operators.series import last_row_metrics, with_series_metrics
 from tickmetrics.plans.cycle import lookback_metrics
 from tickmetrics.schemas import METRIC_COLUMNS
 from tickmetrics.sources.tables import read_ticks
@@ -30,6 +30,10 @@ def _metrics(spark: SparkSession, tables_dir: str, as_of, lookback: str) -> Data
     return lookback_metrics(read_ticks(spark, tables_dir), as_of, lookback)
 
 
+def _latest(spark: SparkSession, tables_dir: str, as_of, lookback: str) -> DataFrame:
+    return last_row_metrics(lb.lookback_ticks(read_ticks(spark, tables_dir), as_of, lookback))
+
+
 def normalize_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed ticks: ``timestamp`` (TIMESTAMP_NTZ or NULL), ``id``, ``symbol``, ``price``."""
     return lb.normalize_ticks(read_ticks(spark, tables_dir))
@@ -97,15 +101,14 @@ def latest_per_key(
     spark: SparkSession, tables_dir: str, as_of: str | _dt.datetime = DEFAULT_AS_OF, lookback: str = LOOKBACK
 ) -> DataFrame:
     """Each series' final lookback row with its metrics."""
-    return ranking.latest_per_key(_metrics(spark, tables_dir, as_of, lookback)).select(*METRIC_COLUMNS)
+    return _latest(spark, tables_dir, as_of, lookback).select(*METRIC_COLUMNS)
 
 
 def rankable_latest(
     spark: SparkSession, tables_dir: str, as_of: str | _dt.datetime = DEFAULT_AS_OF, lookback: str = LOOKBACK
 ) -> DataFrame:
     """Latest rows whose own ``change_5min`` exists."""
-    latest = ranking.latest_per_key(_metrics(spark, tables_dir, as_of, lookback))
-    return ranking.rankable(latest).select(*METRIC_COLUMNS)
+    return ranking.rankable(_latest(spark, tables_dir, as_of, lookback)).select(*METRIC_COLUMNS)
 
 
 def top_gainers(
@@ -116,8 +119,7 @@ def top_gainers(
     k: int = ranking.TOP_K,
 ) -> DataFrame:
     """``rank, id, symbol`` of the ``k`` highest latest ``change_5min``."""
-    latest = ranking.latest_per_key(_metrics(spark, tables_dir, as_of, lookback))
-    return ranking.top_board(ranking.rankable(latest), "gainers", k)
+    return ranking.top_board(ranking.rankable(_latest(spark, tables_dir, as_of, lookback)), "gainers", k)
 
 
 def top_losers(
@@ -128,8 +130,7 @@ def top_losers(
     k: int = ranking.TOP_K,
 ) -> DataFrame:
     """``rank, id, symbol`` of the ``k`` lowest latest ``change_5min``."""
-    latest = ranking.latest_per_key(_metrics(spark, tables_dir, as_of, lookback))
-    return ranking.top_board(ranking.rankable(latest), "losers", k)
+    return ranking.top_board(ranking.rankable(_latest(spark, tables_dir, as_of, lookback)), "losers", k)
 
 
 def metrics_preview(
@@ -143,19 +144,21 @@ def metrics_preview(
     return ranking.preview(_metrics(spark, tables_dir, as_of, lookback), n)
 
 
-def _full_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    typed = lb.normalize_ticks(read_ticks(spark, tables_dir)).where(F.col("timestamp").isNotNull())
-    return with_series_metrics(typed)
+def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lb.normalize_ticks(read_ticks(spark, tables_dir)).where(F.col("timestamp").isNotNull())
 
 
 def full_history_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-tick metrics over the entire history, with no lookback cut."""
-    return _full_history(spark, tables_dir).select(*METRIC_COLUMNS)
+    return with_series_metrics(_history(spark, tables_dir)).select(*METRIC_COLUMNS)
 
 
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each series' newest tick over the whole history, with those metrics."""
-    return ranking.latest_per_key(_full_history(spark, tables_dir)).select(*METRIC_COLUMNS)
+    """Each series' newest tick over the whole history, with those metrics.
+
+    Only the last rows of each series are shuffled, not the history.
+    """
+    return last_row_metrics(_history(spark, tables_dir)).select(*METRIC_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

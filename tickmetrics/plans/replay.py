@@ -33,14 +33,14 @@ def cycle_snapshots(
     spark: SparkSession, tables_dir: str, lookback: str = LOOKBACK, interval: str = INTERVAL
 ) -> DataFrame:
     """Each series' last row in every cycle."""
-    return cycles.cycle_snapshots(_cycle_metrics(spark, tables_dir, lookback, interval))
+    return cycles.cycle_snapshots(cycles.cycle_latest(_typed(spark, tables_dir), lookback, interval))
 
 
 def cycle_leaderboards(
     spark: SparkSession, tables_dir: str, lookback: str = LOOKBACK, interval: str = INTERVAL
 ) -> DataFrame:
     """``cycle_end, board, rank, id, symbol`` for every cycle's two boards."""
-    return cycles.cycle_leaderboards(_cycle_metrics(spark, tables_dir, lookback, interval))
+    return cycles.cycle_leaderboards(cycles.cycle_latest(_typed(spark, tables_dir), lookback, interval))
 
 
 def cycle_counts(spark: SparkSession, tables_dir: str, lookback: str = LOOKBACK, interval: str = INTERVAL) -> DataFrame:
@@ -54,7 +54,7 @@ def leaderboard_state_replay(
     """The stored boards after each scheduled cycle, carried over empty ones."""
     typed = _typed(spark, tables_dir)
     counts = cycles.cycle_counts(typed, lookback, interval)
-    boards = cycles.cycle_leaderboards(cycles.cycle_metrics(typed, lookback, interval))
+    boards = cycles.cycle_leaderboards(cycles.cycle_latest(typed, lookback, interval))
     return cycles.leaderboard_state_replay(counts, boards, interval)
 
 
