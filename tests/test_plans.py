@@ -35,9 +35,10 @@ def test_board_is_a_per_partition_top_k(spark, sf001):
     assert _count(text, "Exchange") == 1
 
 
-def test_cycle_boards_trim_groups_before_the_shuffle(spark, sf001):
+def test_cycle_boards_read_the_ticks_once(spark, sf001):
     text = _formatted(replay.cycle_leaderboards(spark, sf001))
     assert "WindowGroupLimit" in text
+    assert _count(text, "Scan parquet") == 1
 
 
 def test_wire_jobs_are_narrow(spark, sf001):

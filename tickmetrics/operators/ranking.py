@@ -54,19 +54,25 @@ def boards_by_group(
 ) -> DataFrame:
     """Both boards for every group (for example every replayed cycle).
 
-    Output: the group columns, ``board``, ``rank``, ``id``, ``symbol``. The
-    ``row_number() <= k`` filter plans as a window-group limit, which trims
-    each group to ``k`` rows before the shuffle.
+    Output: the group columns, ``board``, ``rank``, ``id``, ``symbol``. Both
+    rankings are window functions over one shuffle by the group, so the
+    input is computed once for the two boards.
     """
-    out = []
-    for board in ("gainers", "losers"):
-        w = Window.partitionBy(*group).orderBy(*_board_order(board))
-        out.append(
-            rankable_rows.withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= k)
-            .select(*group, F.lit(board).alias("board"), "rank", "id", "symbol")
+    ranks = {
+        "_gainers": F.row_number().over(Window.partitionBy(*group).orderBy(*_board_order("gainers"))),
+        "_losers": F.row_number().over(Window.partitionBy(*group).orderBy(*_board_order("losers"))),
+    }
+    ranked = rankable_rows.withColumns(ranks).where((F.col("_gainers") <= k) | (F.col("_losers") <= k))
+    entries = F.explode(
+        F.array(
+            F.struct(F.lit("gainers").alias("board"), F.col("_gainers").alias("rank")),
+            F.struct(F.lit("losers").alias("board"), F.col("_losers").alias("rank")),
         )
-    return out[0].unionByName(out[1])
+    )
+    out = ranked.select(*group, "id", "symbol", entries.alias("_entry"))
+    return out.where(F.col("_entry.rank") <= k).select(
+        *group, F.col("_entry.board").alias("board"), F.col("_entry.rank").alias("rank"), "id", "symbol"
+    )
 
 
 def preview(metrics: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
