@@ -7,6 +7,9 @@ import io
 import re
 
 from tickmetrics.plans import analytics, replay, wire
+from tickmetrics.sources.tables import read_messages
+from tickmetrics.sources.topic import read_topic_stream
+from tickmetrics.streaming.ingest import start_tick_ingest
 
 
 def _count(text: str, operator: str) -> int:
@@ -53,3 +56,15 @@ def test_snapshot_trims_each_series_before_the_shuffle(spark, sf001):
     partial = text.find("WindowGroupLimit")
     assert partial != -1 and "Partial" in text
     assert _count(text, "Exchange") == 1
+
+
+def test_lookback_prunes_date_partitions(spark, sf001, scratch):
+    source = f"{scratch}/topic"
+    read_messages(spark, sf001).write.parquet(source)
+    start_tick_ingest(read_topic_stream(spark, folder=source), f"{scratch}/ticks.parquet", f"{scratch}/cp",
+                      available_now=True, partition_by_date=True).awaitTermination()
+    job = analytics.analytics_cycle(spark, scratch, as_of="2026-03-03 00:05:00")
+    text = _formatted(job)
+    assert "PartitionFilters: [" in text and "dt" in text.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert job.count() == 0
+    assert analytics.analytics_cycle(spark, scratch).count() > 0
