@@ -11,6 +11,7 @@ from tickmetrics.operators.cycles import cycle_metrics, cycle_replay
 from tickmetrics.operators.lookback import normalize_ticks
 from tickmetrics.plans.cycle import CycleSinks, lookback_metrics, run_analytics_cycle
 from tickmetrics.schemas import METRIC_COLUMNS
+from tickmetrics.sources.catalog import append_to_table, replace_table_rows
 from tickmetrics.sources.tables import read_ticks
 
 
@@ -56,3 +57,33 @@ def test_each_replayed_cycle_equals_a_bounded_cycle(spark, sf001):
         one = replayed.where(F.col("cycle_end") == F.lit(text).cast("timestamp_ntz")).select(*METRIC_COLUMNS)
         ok, why = same_rows(one.collect(), single.collect())
         assert ok, (end, why)
+
+
+def test_cycle_into_catalog_tables(spark, scratch):
+    ticks = spark.createDataFrame(hand_series(), "timestamp string, id string, symbol string, price double")
+    spark.sql(f"CREATE TABLE cycle_history (timestamp TIMESTAMP_NTZ, id STRING, symbol STRING, price DOUBLE, "
+              f"change_1min DOUBLE, change_5min DOUBLE, sma DOUBLE, ema DOUBLE, volatility DOUBLE) "
+              f"USING parquet LOCATION '{scratch}/history'")
+    for board in ("cycle_gainers", "cycle_losers"):
+        spark.sql(f"CREATE TABLE {board} (rank INT, id STRING, symbol STRING) USING parquet "
+                  f"LOCATION '{scratch}/{board}'")
+    try:
+        sinks = CycleSinks(
+            history=lambda df: append_to_table(df, "cycle_history"),
+            gainers=lambda df: replace_table_rows(df, "cycle_gainers"),
+            losers=lambda df: replace_table_rows(df, "cycle_losers"),
+        )
+        run_analytics_cycle(ticks, AS_OF, sinks)
+        run_analytics_cycle(ticks, AS_OF, sinks)
+        assert spark.table("cycle_history").count() == 2 * 117
+        assert spark.table("cycle_gainers").count() == 5
+        run_analytics_cycle(ticks.where(F.col("id") == "short"), AS_OF, sinks)
+        assert spark.table("cycle_gainers").count() == 0 and spark.table("cycle_losers").count() == 0
+        assert spark.table("cycle_history").count() == 2 * 117 + 10
+        run_analytics_cycle(ticks, "2026-01-01 01:07:00", sinks)
+        assert spark.table("cycle_history").count() == 2 * 117 + 10
+        fields = {f.name: f.dataType.simpleString() for f in spark.table("cycle_gainers").schema.fields}
+        assert fields == {"rank": "int", "id": "string", "symbol": "string"}
+    finally:
+        for t in ("cycle_history", "cycle_gainers", "cycle_losers"):
+            spark.sql(f"DROP TABLE IF EXISTS {t}")

@@ -155,8 +155,10 @@ def _hot_series_plan(df: DataFrame, spec: SeriesSpec, split_rows: int, chunk_row
         plan_df = F.broadcast(spark.createDataFrame(rows, schema))
     else:
         plan_df = stats
+    # A series whose times are all NULL keeps every row in chunk -1.
+    last_chunk = floor_div(F.col("_t1") - F.col("_t0"), F.col("_bucket"))
     plan_df = plan_df.withColumn("_bucket", bucket).withColumn(
-        "_last_chunk", floor_div(F.coalesce(F.col("_t1"), F.col("_t0")) - F.col("_t0"), F.col("_bucket"))
+        "_last_chunk", F.coalesce(last_chunk, F.lit(-1).cast("long"))
     )
     renamed = [F.col(k).alias(f"_pk{i}") for i, k in enumerate(spec.keys)]
     return plan_df.select(*renamed, "_t0", "_bucket", "_last_chunk")

@@ -1,5 +1,6 @@
 """Sources and sinks: Parquet tables, topic records and database tables."""
 
+from tickmetrics.sources.catalog import append_to_table, replace_table_rows
 from tickmetrics.sources.jdbc import append_rows, read_rows, replace_rows
 from tickmetrics.sources.tables import read_messages, read_responses, read_table, read_ticks, table_path
 from tickmetrics.sources.topic import DEFAULT_TOPIC, kafka_read_options, read_topic_stream, write_topic
@@ -7,6 +8,7 @@ from tickmetrics.sources.topic import DEFAULT_TOPIC, kafka_read_options, read_to
 __all__ = [
     "DEFAULT_TOPIC",
     "append_rows",
+    "append_to_table",
     "kafka_read_options",
     "read_messages",
     "read_responses",
@@ -15,6 +17,7 @@ __all__ = [
     "read_ticks",
     "read_topic_stream",
     "replace_rows",
+    "replace_table_rows",
     "table_path",
     "write_topic",
 ]
