@@ -28,7 +28,10 @@ def parse_envelopes(records: DataFrame, keep: tuple[str, ...] = RECORD_ID) -> Da
     is missing or not an array.
     """
     env = envelope_from_json(decode_value("value"))
-    return records.select(*keep, env.getField("timestamp").alias("timestamp"), env.getField("data").alias("data"))
+    # Taking the struct apart with `inline` parses each value once; selecting
+    # its fields separately would let the optimizer split it into one parse
+    # per field.
+    return records.select(*keep, F.inline(F.array(env)))
 
 
 def flatten_envelopes(envelopes: DataFrame) -> DataFrame:
