@@ -39,6 +39,7 @@ JOBS = [
         "validate_responses",
         "rejected_responses",
         "records_per_poll",
+        "poll_outcomes",
         "whitelist_fields",
         "responses_to_ticks",
         "parse_flatten",

@@ -27,7 +27,7 @@ JOBS = {
                      "latest_snapshot")),
         (replay, ("cycle_replay", "cycle_snapshots", "cycle_leaderboards", "cycle_counts",
                   "leaderboard_state_replay")),
-        (wire, ("validate_responses", "rejected_responses", "records_per_poll", "whitelist_fields",
+        (wire, ("validate_responses", "rejected_responses", "records_per_poll", "poll_outcomes", "whitelist_fields",
                 "build_envelopes", "publish_envelopes", "responses_to_ticks", "parse_envelopes", "parse_flatten",
                 "malformed_messages", "ticks_per_message")),
         (ingest, ("stream_ingest", "backfill_ingest")),

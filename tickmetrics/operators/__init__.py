@@ -28,6 +28,7 @@ from tickmetrics.operators.messages import (
 from tickmetrics.operators.ranking import boards_by_group, latest_per_key, preview, rankable, top_board
 from tickmetrics.operators.responses import (
     build_envelopes,
+    poll_outcomes,
     publish_records,
     records_per_poll,
     rejected_responses,
@@ -57,6 +58,7 @@ __all__ = [
     "normalize_ticks",
     "parse_envelopes",
     "parse_flatten",
+    "poll_outcomes",
     "preview",
     "publish_records",
     "rankable",

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickmetrics.functions.timeparse import duration_micros, epoch_micros, floor_div, from_epoch_micros
 from tickmetrics.functions.wire import (
     accepted_response,
     body_elements,
@@ -112,3 +113,32 @@ def responses_to_ticks(responses: DataFrame) -> DataFrame:
         "timestamp",
         *[F.col(f"coin.{f}").alias("price" if f == "current_price" else f) for f in COIN_FIELDS],
     ).select(*TICK_COLUMNS)
+
+
+def poll_outcomes(responses: DataFrame, period: str = "1 hour") -> DataFrame:
+    """Poll health per period of fetch time: how many polls were landed,
+    accepted and rejected (by reason), and how many coin records the accepted
+    ones carried.
+
+    Columns: ``period_start`` (TIMESTAMP_NTZ), ``n_polls``, ``n_accepted``,
+    ``n_http_status``, ``n_not_array``, ``n_records``. One partial aggregate
+    keyed by period; repeated landings count each time.
+    """
+    step = duration_micros(period)
+    status = F.col("status")
+    accepted = accepted_response("status", "body")
+    bad_status = status.isNotNull() & ~status.between(200, 299)
+    start = from_epoch_micros(floor_div(epoch_micros(F.col("fetched_at").cast("timestamp_ntz")), step) * F.lit(step))
+    tagged = responses.select(
+        start.alias("period_start"),
+        accepted.alias("_ok"),
+        bad_status.alias("_bad_status"),
+        F.when(accepted, F.json_array_length(F.trim("body"))).alias("_records"),
+    )
+    return tagged.groupBy("period_start").agg(
+        F.count(F.lit(1)).alias("n_polls"),
+        F.count(F.when(F.col("_ok"), 1)).alias("n_accepted"),
+        F.count(F.when(~F.col("_ok") & F.col("_bad_status"), 1)).alias("n_http_status"),
+        F.count(F.when(~F.col("_ok") & ~F.col("_bad_status"), 1)).alias("n_not_array"),
+        F.coalesce(F.sum("_records"), F.lit(0)).cast("long").alias("n_records"),
+    )

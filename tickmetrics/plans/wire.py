@@ -48,6 +48,11 @@ def responses_to_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resp.responses_to_ticks(read_responses(spark, tables_dir))
 
 
+def poll_outcomes(spark: SparkSession, tables_dir: str, period: str = "1 hour") -> DataFrame:
+    """Landed, accepted and rejected polls and records carried, per hour of fetch time."""
+    return resp.poll_outcomes(read_responses(spark, tables_dir), period)
+
+
 def parse_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every topic record with its parsed envelope (NULL when malformed)."""
     return msg.parse_envelopes(read_messages(spark, tables_dir))
@@ -85,6 +90,18 @@ SELECT fetch_id, fetched_at, status,
 FROM responses WHERE NOT coalesce({_ACCEPTED}, false)
 """
 
+POLL_OUTCOMES_SQL = f"""
+SELECT make_timestamp((epoch_us(fetched_at) // 3600000000) * 3600000000) AS period_start,
+       count(*) AS n_polls,
+       count(*) FILTER (WHERE {_ACCEPTED}) AS n_accepted,
+       count(*) FILTER (WHERE NOT coalesce({_ACCEPTED}, false)
+                        AND status IS NOT NULL AND status NOT BETWEEN 200 AND 299) AS n_http_status,
+       count(*) FILTER (WHERE NOT coalesce({_ACCEPTED}, false)
+                        AND NOT (status IS NOT NULL AND status NOT BETWEEN 200 AND 299)) AS n_not_array,
+       CAST(coalesce(sum(CASE WHEN {_ACCEPTED} THEN json_array_length(trim(body)) END), 0) AS BIGINT) AS n_records
+FROM responses GROUP BY 1
+"""
+
 RECORDS_PER_POLL_SQL = f"""
 SELECT fetch_id, fetched_at, CAST(json_array_length(trim(body)) AS INTEGER) AS n_records
 FROM responses WHERE {_ACCEPTED}
