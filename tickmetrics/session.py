@@ -19,7 +19,11 @@ def shared_dir(spark: SparkSession) -> str:
     """
     value = spark.conf.get(CHECKPOINT_CONF, None)
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
+        try:
+            value = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            # Sessions without a local SparkContext (Spark Connect) only have the setting.
+            value = None
     if not value:
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
     return str(value)
