@@ -245,9 +245,3 @@ def last_row_metrics(
     w = Window.partitionBy(*spec.keys).orderBy(*spec.order())
     metrics = last.withColumns(_metric_columns(w, spec.value, lags, sma_rows, ema_rows))
     return metrics.where(F.col("is_last"))
-
-
-def series_metric_names(lags: tuple[int, int] = (SHORT_LAG, LONG_LAG)) -> list[str]:
-    """Names of the columns ``with_series_metrics`` adds, in order."""
-    return [f"price_lag{lags[0]}", f"price_lag{lags[1]}", "change_1min", "change_5min", "sma", "ema",
-            "volatility", "is_last"]

@@ -107,4 +107,11 @@ METRICS = T.StructType(
     ]
 )
 
-BOARD_COLUMNS = ("rank", "id", "symbol")
+# A gainers or losers board as stored: rank 1..k, never NULL.
+BOARD = T.StructType(
+    [
+        T.StructField("rank", T.IntegerType(), nullable=False),
+        T.StructField("id", T.StringType()),
+        T.StructField("symbol", T.StringType()),
+    ]
+)
