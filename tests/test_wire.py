@@ -215,3 +215,12 @@ def test_whitelist_keeps_eight_fields_and_fills_missing_ones(spark):
     assert envelope.timestamp == "2026-09-21 10:00:00" and envelope.data[0].id == "bitcoin"
     published = json.loads(bytes(responses.publish_records(landed).orderBy("value").first().value))
     assert published["timestamp"] == "2026-09-21 10:00:00"
+
+
+def test_bodies_wrapped_in_json_whitespace_are_accepted(spark):
+    # Made-up answers padded with the whitespace JSON allows around a document.
+    rows = [(1, 200, "\n[]\r\n"), (2, 200, '\t[{"id": "a"}]\n'), (3, 200, '\n{"id": "a"}\n')]
+    landed = spark.createDataFrame(rows, "fetch_id long, status int, body string").withColumn(
+        "fetched_at", F.lit("2026-03-02 00:00:00").cast("timestamp_ntz"))
+    assert {r.fetch_id for r in responses.validate_responses(landed).collect()} == {1, 2}
+    assert [r.id for r in responses.responses_to_ticks(landed).collect()] == ["a"]

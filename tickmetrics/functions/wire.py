@@ -37,11 +37,20 @@ def coins_from_json(text: Column | str) -> Column:
     return F.from_json(_col(text), "array<" + COIN.simpleString() + ">")
 
 
+# Whitespace JSON allows around a document: space, tab, line feed, carriage return.
+JSON_WHITESPACE = " \t\n\r"
+
+
+def trim_body(body: Column | str) -> Column:
+    """A response body without the whitespace JSON allows around it."""
+    return F.btrim(_col(body), F.lit(JSON_WHITESPACE))
+
+
 def accepted_response(status: Column | str, body: Column | str) -> Column:
     """True for an answer a poll accepts: a 2xx or unrecorded status and a body
     that is one complete JSON array (an empty one included)."""
     s = _col(status)
-    text = F.trim(_col(body))
+    text = trim_body(body)
     status_ok = s.isNull() | s.between(200, 299)
     is_array = F.json_array_length(text).isNotNull() & text.endswith("]")
     return status_ok & F.coalesce(is_array, F.lit(False))
@@ -69,7 +78,7 @@ def whitelist_coin(element: Column) -> Column:
 
 def body_elements(body: Column | str) -> Column:
     """The elements of a JSON-array body as ``array<variant>``; NULL otherwise."""
-    return F.try_variant_get(F.try_parse_json(F.trim(_col(body))), "$", "array<variant>")
+    return F.try_variant_get(F.try_parse_json(trim_body(body)), "$", "array<variant>")
 
 
 def encode_envelope(timestamp: Column, data: Column) -> Column:

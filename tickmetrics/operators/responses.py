@@ -17,6 +17,7 @@ from tickmetrics.functions.wire import (
     coins_from_json,
     encode_envelope,
     poll_stamp,
+    trim_body,
     whitelist_coin,
 )
 from tickmetrics.schemas import COIN, COIN_FIELDS, TICK_COLUMNS
@@ -49,7 +50,7 @@ def records_per_poll(responses: DataFrame) -> DataFrame:
     Counts array elements without parsing them; null elements count.
     """
     return validate_responses(responses).select(
-        "fetch_id", "fetched_at", F.json_array_length(F.trim("body")).cast("int").alias("n_records")
+        "fetch_id", "fetched_at", F.json_array_length(trim_body("body")).cast("int").alias("n_records")
     )
 
 
@@ -133,7 +134,7 @@ def poll_outcomes(responses: DataFrame, period: str = "1 hour") -> DataFrame:
         start.alias("period_start"),
         accepted.alias("_ok"),
         bad_status.alias("_bad_status"),
-        F.when(accepted, F.json_array_length(F.trim("body"))).alias("_records"),
+        F.when(accepted, F.json_array_length(trim_body("body"))).alias("_records"),
     )
     return tagged.groupBy("period_start").agg(
         F.count(F.lit(1)).alias("n_polls"),

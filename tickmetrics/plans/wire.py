@@ -76,9 +76,12 @@ def ticks_per_message(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL.
 
+# JSON whitespace (space, tab, line feed, carriage return) trimmed off bodies.
+_WS = "' ' || chr(9) || chr(10) || chr(13)"
+
 _ACCEPTED = (
     "(status IS NULL OR status BETWEEN 200 AND 299) "
-    "AND CASE WHEN json_valid(trim(body)) THEN json_type(trim(body)) = 'ARRAY' ELSE false END"
+    f"AND CASE WHEN json_valid(trim(body, {_WS})) THEN json_type(trim(body, {_WS})) = 'ARRAY' ELSE false END"
 )
 
 VALIDATE_RESPONSES_SQL = f"SELECT fetch_id, fetched_at, status, body FROM responses WHERE {_ACCEPTED}"
@@ -98,12 +101,12 @@ SELECT make_timestamp((epoch_us(fetched_at) // 3600000000) * 3600000000) AS peri
                         AND status IS NOT NULL AND status NOT BETWEEN 200 AND 299) AS n_http_status,
        count(*) FILTER (WHERE NOT coalesce({_ACCEPTED}, false)
                         AND NOT (status IS NOT NULL AND status NOT BETWEEN 200 AND 299)) AS n_not_array,
-       CAST(coalesce(sum(CASE WHEN {_ACCEPTED} THEN json_array_length(trim(body)) END), 0) AS BIGINT) AS n_records
+       CAST(coalesce(sum(CASE WHEN {_ACCEPTED} THEN json_array_length(trim(body, {_WS})) END), 0) AS BIGINT) AS n_records
 FROM responses GROUP BY 1
 """
 
 RECORDS_PER_POLL_SQL = f"""
-SELECT fetch_id, fetched_at, CAST(json_array_length(trim(body)) AS INTEGER) AS n_records
+SELECT fetch_id, fetched_at, CAST(json_array_length(trim(body, {_WS})) AS INTEGER) AS n_records
 FROM responses WHERE {_ACCEPTED}
 """
 
@@ -139,8 +142,8 @@ def coin_fields_sql(e: str, price_name: str = "current_price") -> str:
 
 
 _ELEMENTS = f"""
-SELECT fetch_id, fetched_at, pos, json_extract(trim(body), '$[' || pos || ']') AS e
-FROM (SELECT *, unnest(range(CASE WHEN {_ACCEPTED} THEN CAST(json_array_length(trim(body)) AS BIGINT) ELSE 0 END))
+SELECT fetch_id, fetched_at, pos, json_extract(trim(body, {_WS}), '$[' || pos || ']') AS e
+FROM (SELECT *, unnest(range(CASE WHEN {_ACCEPTED} THEN CAST(json_array_length(trim(body, {_WS})) AS BIGINT) ELSE 0 END))
         AS pos FROM responses) r
 """
 
