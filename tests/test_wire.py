@@ -35,6 +35,8 @@ CASES = [
     ("string price", '{"timestamp": "t", "data": [{"id": "a", "current_price": "5", "symbol": "x"}]}', 1),
     ("NaN price", '{"timestamp": "t", "data": [{"id": "a", "current_price": NaN}]}', 1),
     ("numeric id", '{"timestamp": "t", "data": [{"id": 12}]}', 1),
+    ("trailing junk", '{"timestamp": "t", "data": [{"id": "a"}]} AUR 4120', 0),
+    ("padded", '\n {"timestamp": "t", "data": [{"id": "p"}]}\r\n', 1),
 ]
 
 

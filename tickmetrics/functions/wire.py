@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from tickmetrics.schemas import COIN, COIN_FIELDS, ENVELOPE
 
 
+# Whitespace JSON allows around a document: space, tab, line feed, carriage return.
+JSON_WHITESPACE = " \t\n\r"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -24,12 +28,14 @@ def decode_value(value: Column | str) -> Column:
 def envelope_from_json(text: Column | str) -> Column:
     """Parse envelope text against the fixed envelope schema.
 
-    Malformed text gives NULL fields rather than an error. Within a coin a
-    mistyped field becomes NULL and its siblings survive: a string price, a
-    fractional or out-of-range ``market_cap`` (7.5 and 7.0 alike). JSON numbers
-    in text fields keep their decimal text, and a bare ``NaN`` price is kept.
+    Malformed text gives NULL rather than an error, and so does text with
+    anything after the closing brace. Within a coin a mistyped field becomes
+    NULL and its siblings survive: a string price, a fractional or
+    out-of-range ``market_cap`` (7.5 and 7.0 alike). JSON numbers in text
+    fields keep their decimal text, and a bare ``NaN`` price is kept.
     """
-    return F.from_json(_col(text), ENVELOPE)
+    t = _col(text)
+    return F.when(F.btrim(t, F.lit(JSON_WHITESPACE)).endswith("}"), F.from_json(t, ENVELOPE))
 
 
 def coins_from_json(text: Column | str) -> Column:
@@ -37,10 +43,6 @@ def coins_from_json(text: Column | str) -> Column:
     return F.from_json(_col(text), "array<" + COIN.simpleString() + ">")
 
 
-# Whitespace JSON allows around a document: space, tab, line feed, carriage return.
-JSON_WHITESPACE = " \t\n\r"
-
-
 def trim_body(body: Column | str) -> Column:
     """A response body without the whitespace JSON allows around it."""
     return F.btrim(_col(body), F.lit(JSON_WHITESPACE))
