@@ -197,3 +197,29 @@ def test_last_row_metrics_equal_full_metrics(spark, keys):
     last = last_row_metrics(df, spec).select(*cols).collect()
     ok, why = same_rows(last, full)
     assert ok, why
+
+
+def test_split_handles_gaps_ties_and_missing_times(spark):
+    rng = random.Random(3)
+    rows = []
+    # One hot series with a long silent stretch, bursts of equal timestamps and
+    # a few rows without a time; a second, small series alongside.
+    for i in range(120):
+        rows.append({"timestamp": START + dt.timedelta(seconds=i), "id": "hot", "symbol": "h",
+                     "price": float(rng.randint(1, 9))})
+    for i in range(60):
+        rows.append({"timestamp": START + dt.timedelta(days=3), "id": "hot", "symbol": rng.choice(["a", "b"]),
+                     "price": rng.choice([1.0, 2.0, None, math.nan])})
+    for i in range(40):
+        rows.append({"timestamp": START + dt.timedelta(days=9, seconds=i // 7), "id": "hot", "symbol": "h",
+                     "price": float(i % 5)})
+    for i in range(5):
+        rows.append({"timestamp": None, "id": "hot", "symbol": "h", "price": float(i)})
+    for i in range(30):
+        rows.append({"timestamp": START + dt.timedelta(minutes=i), "id": "cold", "symbol": "c", "price": 1.0 + i})
+    df = spark.createDataFrame(rows, "timestamp timestamp_ntz, id string, symbol string, price double")
+    plain = with_series_metrics(df, split_rows=None).collect()
+    for chunk_rows in (1, 3, 17, 100):
+        split = with_series_metrics(df, split_rows=50, chunk_rows=chunk_rows).collect()
+        ok, why = same_rows(split, plain)
+        assert ok, (chunk_rows, why)
