@@ -9,6 +9,7 @@ from test_series import AS_OF, hand_series
 from tests_cycle_support import ListSink
 from tickmetrics.operators.cycles import cycle_metrics, cycle_replay
 from tickmetrics.operators.lookback import normalize_ticks
+from tickmetrics.plans import replay
 from tickmetrics.plans.cycle import CycleSinks, lookback_metrics, run_analytics_cycle
 from tickmetrics.schemas import METRIC_COLUMNS
 from tickmetrics.sources.catalog import append_to_table, replace_table_rows
@@ -87,3 +88,15 @@ def test_cycle_into_catalog_tables(spark, scratch):
     finally:
         for t in ("cycle_history", "cycle_gainers", "cycle_losers"):
             spark.sql(f"DROP TABLE IF EXISTS {t}")
+
+
+def test_a_replay_window_equals_the_same_cycles_of_the_full_replay(spark, sf001):
+    start, end = "2026-03-02 02:00:00", "2026-03-02 03:00:00"
+    for job in (replay.cycle_replay, replay.cycle_snapshots, replay.cycle_leaderboards, replay.cycle_counts):
+        full = job(spark, sf001).where(
+            (F.col("cycle_end") > F.lit(start).cast("timestamp_ntz"))
+            & (F.col("cycle_end") <= F.lit(end).cast("timestamp_ntz")))
+        part = job(spark, sf001, start=start, end=end)
+        ok, why = same_rows(part.collect(), full.collect())
+        assert ok, (job.__name__, why)
+        assert part.count() > 0

@@ -44,12 +44,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", help="cycle time, yyyy-MM-dd HH:mm:ss (lookback jobs)")
     parser.add_argument("--lookback", help="lookback such as '7 minutes'")
     parser.add_argument("--interval", help="cycle interval such as '6 minutes' (replay jobs)")
+    parser.add_argument("--start", help="replay only cycles ending after this time (replay jobs)")
+    parser.add_argument("--end", help="replay only cycles ending at or before this time (replay jobs)")
     args = parser.parse_args(argv)
 
     job = JOBS[args.job]
     accepted = inspect.signature(job).parameters
-    options = {k: v for k, v in (("as_of", args.as_of), ("lookback", args.lookback), ("interval", args.interval))
-               if v is not None}
+    given = (("as_of", args.as_of), ("lookback", args.lookback), ("interval", args.interval),
+             ("start", args.start), ("end", args.end))
+    options = {k: v for k, v in given if v is not None}
     unknown = sorted(set(options) - set(accepted))
     if unknown:
         parser.error(f"{args.job} takes no {', '.join(unknown)}")

@@ -15,7 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmetrics.functions.timeparse import duration_micros, epoch_micros, floor_div, from_epoch_micros
+from tickmetrics.functions.timeparse import (
+    duration_micros,
+    epoch_micros,
+    floor_div,
+    from_epoch_micros,
+    minus_duration,
+    ntz_literal,
+)
 from tickmetrics.operators.lookback import DEFAULT_LOOKBACK
 from tickmetrics.operators.ranking import TOP_K, boards_by_group, rankable
 from tickmetrics.operators.series import SeriesSpec, last_row_metrics, with_series_metrics
@@ -44,6 +51,30 @@ def assign_cycles(
     return tagged.withColumn("cycle_end", from_epoch_micros(F.col("_k") * F.lit(step) + F.lit(look))).drop("_k")
 
 
+def ticks_for_cycles(typed: DataFrame, lookback: str = DEFAULT_LOOKBACK, start=None, end=None) -> DataFrame:
+    """The typed ticks that cycles ending in ``(start, end]`` can see.
+
+    A cycle ending at ``e`` sees ``[e - lookback, e)``, so those cycles need
+    exactly the ticks in ``[start - lookback, end)``. Either bound may be
+    omitted. Pair with ``cycles_between`` on the output: cycles outside the
+    range would be missing ticks.
+    """
+    if start is not None:
+        typed = typed.where(F.col("timestamp") >= minus_duration(ntz_literal(start), lookback))
+    if end is not None:
+        typed = typed.where(F.col("timestamp") < ntz_literal(end))
+    return typed
+
+
+def cycles_between(rows: DataFrame, start=None, end=None) -> DataFrame:
+    """Rows of the cycles with ``start < cycle_end <= end``."""
+    if start is not None:
+        rows = rows.where(F.col("cycle_end") > ntz_literal(start))
+    if end is not None:
+        rows = rows.where(F.col("cycle_end") <= ntz_literal(end))
+    return rows
+
+
 def cycle_metrics(
     typed: DataFrame,
     lookback: str = DEFAULT_LOOKBACK,

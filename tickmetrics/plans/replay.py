@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmetrics.operators import cycles
-from tickmetrics.operators.lookback import normalize_ticks
+from tickmetrics.operators.lookback import normalize_ticks, raw_lookback_prefilter
 from tickmetrics.plans.analytics import TYPED_TICKS_SQL, series_metrics_sql
 from tickmetrics.schemas import METRIC_COLUMNS
 from tickmetrics.sources.tables import read_ticks
@@ -16,36 +16,51 @@ LOOKBACK = "7 minutes"
 INTERVAL = cycles.DEFAULT_INTERVAL
 
 
-def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return normalize_ticks(read_ticks(spark, tables_dir))
+def _typed(spark: SparkSession, tables_dir: str, lookback: str = LOOKBACK, start=None, end=None) -> DataFrame:
+    raw = read_ticks(spark, tables_dir)
+    if start is not None:
+        raw = raw_lookback_prefilter(raw, start, lookback)
+    return cycles.ticks_for_cycles(normalize_ticks(raw), lookback, start, end)
 
 
-def _cycle_metrics(spark: SparkSession, tables_dir: str, lookback: str, interval: str) -> DataFrame:
-    return cycles.cycle_metrics(_typed(spark, tables_dir), lookback, interval)
-
+def cycle_replay(
+    spark: SparkSession, tables_dir: str, lookback: str = LOOKBACK, interval: str = INTERVAL, start=None, end=None
+) -> DataFrame:
+    """The metrics history of every scheduled cycle, tagged with ``cycle_end``.
 
-def cycle_replay(spark: SparkSession, tables_dir: str, lookback: str = LOOKBACK, interval: str = INTERVAL) -> DataFrame:
-    """The metrics history of every scheduled cycle, tagged with ``cycle_end``."""
-    return cycles.cycle_replay(_cycle_metrics(spark, tables_dir, lookback, interval))
+    ``start`` and ``end`` limit the replay to cycles ending in ``(start, end]``
+    and read only the ticks those cycles see, so history can be replayed a
+    day at a time.
+    """
+    typed = _typed(spark, tables_dir, lookback, start, end)
+    rows = cycles.cycle_replay(cycles.cycle_metrics(typed, lookback, interval))
+    return cycles.cycles_between(rows, start, end)
 
 
 def cycle_snapshots(
-    spark: SparkSession, tables_dir: str, lookback: str = LOOKBACK, interval: str = INTERVAL
+    spark: SparkSession, tables_dir: str, lookback: str = LOOKBACK, interval: str = INTERVAL, start=None, end=None
 ) -> DataFrame:
-    """Each series' last row in every cycle."""
-    return cycles.cycle_snapshots(cycles.cycle_latest(_typed(spark, tables_dir), lookback, interval))
+    """Each series' last row in every cycle (optionally cycles ending in ``(start, end]``)."""
+    typed = _typed(spark, tables_dir, lookback, start, end)
+    rows = cycles.cycle_snapshots(cycles.cycle_latest(typed, lookback, interval))
+    return cycles.cycles_between(rows, start, end)
 
 
 def cycle_leaderboards(
-    spark: SparkSession, tables_dir: str, lookback: str = LOOKBACK, interval: str = INTERVAL
+    spark: SparkSession, tables_dir: str, lookback: str = LOOKBACK, interval: str = INTERVAL, start=None, end=None
 ) -> DataFrame:
     """``cycle_end, board, rank, id, symbol`` for every cycle's two boards."""
-    return cycles.cycle_leaderboards(cycles.cycle_latest(_typed(spark, tables_dir), lookback, interval))
+    typed = _typed(spark, tables_dir, lookback, start, end)
+    rows = cycles.cycle_leaderboards(cycles.cycle_latest(typed, lookback, interval))
+    return cycles.cycles_between(rows, start, end)
 
 
-def cycle_counts(spark: SparkSession, tables_dir: str, lookback: str = LOOKBACK, interval: str = INTERVAL) -> DataFrame:
+def cycle_counts(
+    spark: SparkSession, tables_dir: str, lookback: str = LOOKBACK, interval: str = INTERVAL, start=None, end=None
+) -> DataFrame:
     """``cycle_end, n_ticks, n_keys`` for every cycle holding a tick."""
-    return cycles.cycle_counts(_typed(spark, tables_dir), lookback, interval)
+    typed = _typed(spark, tables_dir, lookback, start, end)
+    return cycles.cycles_between(cycles.cycle_counts(typed, lookback, interval), start, end)
 
 
 def leaderboard_state_replay(
