@@ -2,7 +2,10 @@
 
 One cycle uses a single ``as_of`` for every output, so the history rows and
 both boards describe the same ticks. The metrics are computed once, kept for
-the cycle's actions and released at the end.
+the cycle's actions and released at the end. If executors holding cached
+blocks are lost, Spark recomputes them from the same input: the tick table's
+file list is fixed when the cycle's DataFrame is built, so files the stream
+appends meanwhile do not leak into one output and not another.
 """
 
 from __future__ import annotations
