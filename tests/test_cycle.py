@@ -100,3 +100,14 @@ def test_a_replay_window_equals_the_same_cycles_of_the_full_replay(spark, sf001)
         ok, why = same_rows(part.collect(), full.collect())
         assert ok, (job.__name__, why)
         assert part.count() > 0
+
+
+def test_cycle_input_is_fixed_when_the_frame_is_built(spark, sf001, scratch):
+    table = f"{scratch}/ticks.parquet"
+    read_ticks(spark, sf001).write.parquet(table)
+    metrics = lookback_metrics(spark.read.parquet(table), "2026-03-02 00:50:00")
+    before = metrics.count()
+    late = read_ticks(spark, sf001).where(F.col("timestamp") >= "2026-03-02 01:00:00").limit(50)
+    late.write.mode("append").parquet(table)
+    assert metrics.count() == before
+    assert lookback_metrics(spark.read.parquet(table), "2026-03-02 00:50:00").count() > before
