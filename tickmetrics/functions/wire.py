@@ -1,7 +1,7 @@
 """Column functions for the wire format: API bodies, envelopes and topic values.
 
 Everything here is a built-in Spark expression, so decoding and encoding run
-inside whole-stage code generation on the executors.
+in the executors' JVMs with no Python round trip.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tickmetrics.schemas import COIN, COIN_FIELDS, ENVELOPE
 
-
 # Whitespace JSON allows around a document: space, tab, line feed, carriage return.
 JSON_WHITESPACE = " \t\n\r"
 
