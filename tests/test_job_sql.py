@@ -29,6 +29,7 @@ JOBS = [
         "metrics_preview",
         "full_history_metrics",
         "latest_snapshot",
+        "duplicate_ticks",
     )
 ] + [
     (replay, name)

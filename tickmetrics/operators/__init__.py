@@ -25,6 +25,7 @@ from tickmetrics.operators.messages import (
     parse_flatten,
     ticks_per_message,
 )
+from tickmetrics.operators.quality import duplicate_ticks
 from tickmetrics.operators.ranking import boards_by_group, latest_per_key, preview, rankable, top_board
 from tickmetrics.operators.responses import (
     build_envelopes,
@@ -48,6 +49,7 @@ __all__ = [
     "cycle_metrics",
     "cycle_replay",
     "cycle_snapshots",
+    "duplicate_ticks",
     "flatten_envelopes",
     "latest_per_key",
     "leaderboard_state_replay",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmetrics.operators import lookback as lb
-from tickmetrics.operators import ranking
+from tickmetrics.operators import quality, ranking
 from tickmetrics.operators.series import last_row_metrics, with_series_metrics
 from tickmetrics.plans.cycle import lookback_metrics
 from tickmetrics.schemas import METRIC_COLUMNS
@@ -161,6 +161,11 @@ def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return last_row_metrics(_history(spark, tables_dir)).select(*METRIC_COLUMNS)
 
 
+def duplicate_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tick rows stored more than once, with how many copies."""
+    return quality.duplicate_ticks(read_ticks(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL.
 
@@ -248,3 +253,11 @@ LIMIT {ranking.PREVIEW_ROWS}
 FULL_HISTORY_METRICS_SQL_BASE = series_metrics_sql(f'SELECT * FROM ({TYPED_TICKS_SQL}) t WHERE "timestamp" IS NOT NULL')
 FULL_HISTORY_METRICS_SQL = f"SELECT {_METRIC_LIST} FROM ({FULL_HISTORY_METRICS_SQL_BASE}) x"
 LATEST_SNAPSHOT_SQL = f"SELECT {_METRIC_LIST} FROM ({FULL_HISTORY_METRICS_SQL_BASE}) x WHERE is_last"
+
+DUPLICATE_TICKS_SQL = """
+SELECT "timestamp", id, symbol, price, market_cap, total_volume, high_24h, low_24h, last_updated,
+       count(*) AS n_copies
+FROM ticks
+GROUP BY "timestamp", id, symbol, price, market_cap, total_volume, high_24h, low_24h, last_updated
+HAVING count(*) > 1
+"""
