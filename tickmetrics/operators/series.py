@@ -109,7 +109,9 @@ def with_series_metrics(
 
     ``split_rows=None`` always uses one window partition per series; by
     default both thresholds come from the session settings
-    ``spark.tickmetrics.series.splitRows`` and ``...chunkRows``.
+    ``spark.tickmetrics.series.splitRows`` and ``...chunkRows``. With
+    splitting on, the call runs one small job right away (rows per series)
+    to decide which series to split; the returned DataFrame is lazy.
     """
     split_rows, chunk_rows = _thresholds(df, split_rows, chunk_rows)
     if split_rows is not None:
