@@ -30,6 +30,7 @@ JOBS = [
         "full_history_metrics",
         "latest_snapshot",
         "duplicate_ticks",
+        "poll_gaps",
     )
 ] + [
     (replay, name)

@@ -24,7 +24,7 @@ JOBS = {
         (analytics, ("normalize_ticks", "lookback_filter", "lookback_count", "lagged_prices", "price_changes",
                      "moving_average", "short_average", "volatility", "analytics_cycle", "latest_per_key",
                      "rankable_latest", "top_gainers", "top_losers", "metrics_preview", "full_history_metrics",
-                     "latest_snapshot", "duplicate_ticks")),
+                     "latest_snapshot", "duplicate_ticks", "poll_gaps")),
         (replay, ("cycle_replay", "cycle_snapshots", "cycle_leaderboards", "cycle_counts",
                   "leaderboard_state_replay")),
         (wire, ("validate_responses", "rejected_responses", "records_per_poll", "poll_outcomes", "whitelist_fields",

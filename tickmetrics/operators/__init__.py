@@ -25,7 +25,7 @@ from tickmetrics.operators.messages import (
     parse_flatten,
     ticks_per_message,
 )
-from tickmetrics.operators.quality import duplicate_ticks
+from tickmetrics.operators.quality import duplicate_ticks, poll_gaps
 from tickmetrics.operators.ranking import boards_by_group, latest_per_key, preview, rankable, top_board
 from tickmetrics.operators.responses import (
     build_envelopes,
@@ -60,6 +60,7 @@ __all__ = [
     "normalize_ticks",
     "parse_envelopes",
     "parse_flatten",
+    "poll_gaps",
     "poll_outcomes",
     "preview",
     "publish_records",

@@ -166,6 +166,11 @@ def duplicate_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_ticks(read_ticks(spark, tables_dir))
 
 
+def poll_gaps(spark: SparkSession, tables_dir: str, min_gap: str = "60 seconds") -> DataFrame:
+    """Stretches of at least ``min_gap`` with no tick of a coin."""
+    return quality.poll_gaps(_history(spark, tables_dir), min_gap)
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL.
 
@@ -261,3 +266,13 @@ FROM ticks
 GROUP BY "timestamp", id, symbol, price, market_cap, total_volume, high_24h, low_24h, last_updated
 HAVING count(*) > 1
 """
+
+POLL_GAPS_SQL = f"""
+SELECT id, "timestamp" AS gap_start, next_time AS gap_end,
+       (epoch_us(next_time) - epoch_us("timestamp")) / 1000000.0 AS gap_seconds
+FROM (
+  SELECT id, "timestamp", lead("timestamp") OVER (PARTITION BY id ORDER BY "timestamp") AS next_time
+  FROM ({TYPED_TICKS_SQL}) t WHERE "timestamp" IS NOT NULL
+) g
+WHERE epoch_us(next_time) - epoch_us("timestamp") >= 60000000
+"""
