@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from conftest import same_rows
 from helpers import series_metrics
-from tickmetrics.operators import ranking
+from tickmetrics.operators import ranking, series
 from tickmetrics.operators.lookback import normalize_ticks
 from tickmetrics.operators.series import SeriesSpec, last_row_metrics, with_series_metrics
 from tickmetrics.plans.cycle import lookback_metrics
@@ -223,3 +223,12 @@ def test_split_handles_gaps_ties_and_missing_times(spark):
         split = with_series_metrics(df, split_rows=50, chunk_rows=chunk_rows).collect()
         ok, why = same_rows(split, plain)
         assert ok, (chunk_rows, why)
+
+
+def test_split_plan_joins_without_broadcast_past_its_limit(spark, sf001, monkeypatch):
+    monkeypatch.setattr(series, "BROADCAST_PLAN_LIMIT", 0)
+    typed = normalize_ticks(read_ticks(spark, sf001)).where(F.col("timestamp").isNotNull())
+    plain = with_series_metrics(typed, split_rows=None).collect()
+    split = series.with_series_metrics(typed, split_rows=300, chunk_rows=50).collect()
+    ok, why = same_rows(split, plain)
+    assert ok, why
