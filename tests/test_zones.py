@@ -8,6 +8,7 @@ from conftest import same_rows
 from tickmetrics.functions.timeparse import epoch_micros, from_epoch_micros
 from tickmetrics.operators.cycles import assign_cycles, cycle_counts
 from tickmetrics.operators.lookback import lookback_filter, normalize_ticks
+from tickmetrics.plans import analytics, replay, wire
 
 # Made-up poll times around the 2026 daylight-saving changes in New York.
 STAMPS = ["2026-03-08 01:59:00", "2026-03-08 02:30:00", "2026-03-08 03:01:00", "2026-11-01 01:30:00",
@@ -53,3 +54,22 @@ def test_cycles_before_the_epoch(spark):
     typed = normalize_ticks(_ticks(spark)).where(F.year("timestamp") == 1969)
     ends = sorted(r.cycle_end.strftime("%Y-%m-%d %H:%M") for r in assign_cycles(typed).collect())
     assert ends == ["1970-01-01 00:01"]
+
+
+def test_named_jobs_ignore_session_settings(spark, sf001):
+    jobs = [analytics.analytics_cycle, analytics.top_gainers, replay.cycle_replay, replay.cycle_counts,
+            wire.parse_flatten, wire.poll_outcomes, wire.responses_to_ticks]
+    before = [job(spark, sf001).collect() for job in jobs]
+    settings = {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.ansi.enabled": "false",
+                "spark.sql.shuffle.partitions": "3"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        after = [job(spark, sf001).collect() for job in jobs]
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    for job, a, b in zip(jobs, before, after):
+        ok, why = same_rows(b, a)
+        assert ok, (job.__name__, why)
