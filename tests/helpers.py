@@ -1,4 +1,5 @@
-"""Plain-Python versions of the series metrics, for checking Spark's results."""
+"""Test helpers: plain-Python series metrics for checking Spark's results, and a
+sink that keeps what a cycle writes."""
 
 from __future__ import annotations
 
@@ -77,3 +78,13 @@ def series_metrics(rows, keys=("id",)):
                 }
             )
     return out
+
+
+class ListSink:
+    """A cycle sink that keeps the rows of every write call, one list per call."""
+
+    def __init__(self):
+        self.batches = []
+
+    def __call__(self, df):
+        self.batches.append(df.collect())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import same_rows
 from test_series import AS_OF, hand_series
-from tests_cycle_support import ListSink
+from helpers import ListSink
 from tickmetrics.operators.cycles import cycle_metrics, cycle_replay
 from tickmetrics.operators.lookback import normalize_ticks
 from tickmetrics.plans import replay
