@@ -44,6 +44,11 @@ def test_cycle_boards_read_the_ticks_once(spark, sf001):
     assert _count(text, "Scan parquet") == 1
 
 
+def test_board_state_reads_the_ticks_once(spark, sf001):
+    text = _formatted(replay.leaderboard_state_replay(spark, sf001))
+    assert _count(text, "Scan parquet") == 1
+
+
 def test_wire_jobs_are_narrow(spark, sf001):
     for job in (wire.parse_flatten, wire.responses_to_ticks, wire.publish_envelopes, wire.records_per_poll):
         text = _formatted(job(spark, sf001))

@@ -132,33 +132,45 @@ def cycle_counts(
 
 
 def leaderboard_state_replay(
-    counts: DataFrame, boards: DataFrame, interval: str = DEFAULT_INTERVAL
+    latest: DataFrame, interval: str = DEFAULT_INTERVAL, k: int = TOP_K
 ) -> DataFrame:
     """The stored boards after every scheduled cycle from the first to the last.
 
-    A cycle whose window held no tick leaves both boards as they were; any
-    other cycle replaces them with its own ranking, possibly empty. The
-    calendar has one row per scheduled cycle, so it grows with the time span
-    and not with the data; the carried-forward boards are an equi-join on
-    the source cycle.
+    ``latest`` holds ``cycle_latest`` rows, so every cycle whose window held a
+    tick has at least one row. A cycle without ticks leaves both boards as
+    they were; any other cycle replaces them with its own ranking, possibly
+    empty. One ranking pass per cycle keeps each cycle's board rows plus one
+    marker row; on those few rows per cycle, a window in time order finds the
+    next cycle that ran, and each board row is repeated for the scheduled
+    cycles up to it. The marker table grows with the time span, not the data.
     """
     step = duration_micros(interval)
-    bounds = counts.agg(F.min("cycle_end").alias("_lo"), F.max("cycle_end").alias("_hi"))
-    calendar = bounds.select(
-        F.explode(
-            F.sequence(
-                F.lit(0).cast("long"),
-                floor_div(epoch_micros("_hi") - epoch_micros("_lo"), step),
-            )
-        ).alias("_i"),
-        "_lo",
-    ).select(F.timestamp_add("MICROSECOND", F.col("_i") * F.lit(step), F.col("_lo")).alias("cycle_end"))
-    ran = counts.select(F.col("cycle_end").alias("_ran"))
-    w = Window.orderBy("cycle_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    source = (
-        calendar.join(ran, calendar["cycle_end"] == ran["_ran"], "left")
-        .withColumn("_source", F.last("_ran", ignorenulls=True).over(w))
-        .select("cycle_end", "_source")
+    change = F.col("change_5min")
+    # NULL changes rank after every value in both orders, so they never take a
+    # board place; the gainers' first row marks that the cycle ran.
+    w_g = Window.partitionBy("cycle_end").orderBy(change.desc_nulls_last(), F.col("id").asc_nulls_first())
+    w_l = Window.partitionBy("cycle_end").orderBy(change.asc_nulls_last(), F.col("id").asc_nulls_first())
+    ranked = latest.withColumns({"_g": F.row_number().over(w_g), "_l": F.row_number().over(w_l)})
+    on_board = change.isNotNull() & ((F.col("_g") <= k) | (F.col("_l") <= k))
+    kept = ranked.where(on_board | (F.col("_g") == 1)).select(
+        "cycle_end", "id", "symbol", "_g", "_l", on_board.alias("_on_board"), epoch_micros("cycle_end").alias("_us")
+    )
+    later = Window.orderBy("_us").rangeBetween(1, Window.unboundedFollowing)
+    spans = kept.withColumn("_next", F.min("_us").over(later)).where("_on_board")
+    last_held = F.coalesce(F.col("_next") - F.lit(step), F.col("_us"))
+    entries = F.explode(
+        F.array(
+            F.struct(F.lit("gainers").alias("board"), F.col("_g").alias("rank")),
+            F.struct(F.lit("losers").alias("board"), F.col("_l").alias("rank")),
+        )
+    )
+    held = spans.select(
+        "id", "symbol", entries.alias("_entry"), F.explode(F.sequence("_us", last_held, F.lit(step))).alias("_at")
+    )
+    return held.where(F.col("_entry.rank") <= k).select(
+        from_epoch_micros(F.col("_at")).alias("cycle_end"),
+        F.col("_entry.board").alias("board"),
+        F.col("_entry.rank").cast("int").alias("rank"),
+        "id",
+        "symbol",
     )
-    stored = boards.select(F.col("cycle_end").alias("_source"), "board", "rank", "id", "symbol")
-    return source.join(stored, "_source").select("cycle_end", "board", "rank", "id", "symbol")

@@ -67,10 +67,8 @@ def leaderboard_state_replay(
     spark: SparkSession, tables_dir: str, lookback: str = LOOKBACK, interval: str = INTERVAL
 ) -> DataFrame:
     """The stored boards after each scheduled cycle, carried over empty ones."""
-    typed = _typed(spark, tables_dir)
-    counts = cycles.cycle_counts(typed, lookback, interval)
-    boards = cycles.cycle_leaderboards(cycles.cycle_latest(typed, lookback, interval))
-    return cycles.leaderboard_state_replay(counts, boards, interval)
+    latest = cycles.cycle_latest(_typed(spark, tables_dir), lookback, interval)
+    return cycles.leaderboard_state_replay(latest, interval)
 
 
 # ---------------------------------------------------------------------------
