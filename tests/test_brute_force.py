@@ -99,3 +99,26 @@ def test_build_envelopes_matches_python(spark, data_root, scale):
     got = [(r.fetch_id, r.timestamp, _norm([tuple(c) for c in r.data]))
            for r in responses.build_envelopes(landed).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_published_records_match_python(spark, data_root, scale):
+    landed = read_responses(spark, os.path.join(data_root, scale))
+    want = []
+    for r in landed.collect():
+        if r.status is not None and not 200 <= r.status <= 299:
+            continue
+        try:
+            body = json.loads(r.body.strip())
+        except ValueError:
+            continue
+        if not isinstance(body, list):
+            continue
+        data = [{f: (e or {}).get(f) for f in COIN_FIELDS} for e in body]
+        want.append(json.dumps({"timestamp": r.fetched_at.strftime("%Y-%m-%d %H:%M:%S"), "data": data},
+                               sort_keys=True))
+    got = []
+    for rec in responses.publish_records(landed).collect():
+        assert rec.key is None
+        got.append(json.dumps(json.loads(bytes(rec.value).decode("utf-8")), sort_keys=True))
+    assert sorted(got) == sorted(want)
