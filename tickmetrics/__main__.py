@@ -46,6 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--interval", help="cycle interval such as '6 minutes' (replay jobs)")
     parser.add_argument("--start", help="replay only cycles ending after this time (replay jobs)")
     parser.add_argument("--end", help="replay only cycles ending at or before this time (replay jobs)")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs (off by default)")
     args = parser.parse_args(argv)
 
     job = JOBS[args.job]
@@ -56,7 +57,10 @@ def main(argv: list[str] | None = None) -> None:
     unknown = sorted(set(options) - set(accepted))
     if unknown:
         parser.error(f"{args.job} takes no {', '.join(unknown)}")
-    spark = SparkSession.builder.appName(f"tickmetrics-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"tickmetrics-{args.job}")
+    if not args.ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     job(spark, args.tables_dir, **options).write.mode("overwrite").parquet(args.output)
 
 
