@@ -8,9 +8,9 @@ from conftest import same_rows
 from tickmetrics.operators.cycles import cycle_metrics, cycle_replay
 from tickmetrics.operators.lookback import normalize_ticks
 from tickmetrics.operators.messages import parse_flatten
-from tickmetrics.operators.responses import publish_records
+from tickmetrics.operators.responses import publish_records, responses_to_ticks
 from tickmetrics.sources.tables import read_messages, read_responses, read_ticks
-from tickmetrics.sources.topic import read_topic_stream, stream_glob
+from tickmetrics.sources.topic import read_topic_stream, stream_glob, write_topic
 from tickmetrics.streaming.ingest import backfill, read_tick_table, start_tick_ingest
 from tickmetrics.streaming.publish import read_published, read_response_stream, start_publish
 from tickmetrics.streaming.replay import CycleRefresher, read_cycle_table, read_tick_stream, start_cycle_replay
@@ -95,3 +95,12 @@ def test_retried_batch_changes_nothing(spark, sf001, scratch):
     expected = cycle_replay(cycle_metrics(normalize_ticks(ticks))).collect()
     ok, why = same_rows(once, expected)
     assert ok, why
+
+
+def test_published_folder_feeds_the_ingest(spark, sf001, scratch):
+    topic, table, cp = f"{scratch}/topic", f"{scratch}/table", f"{scratch}/cp"
+    landed = read_responses(spark, sf001)
+    write_topic(publish_records(landed), folder=topic)
+    backfill(spark, read_topic_stream(spark, folder=topic), table, cp)
+    ok, why = same_rows(read_tick_table(spark, table).collect(), responses_to_ticks(landed).collect())
+    assert ok, why
