@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
 from conftest import same_rows
@@ -104,3 +106,20 @@ def test_published_folder_feeds_the_ingest(spark, sf001, scratch):
     backfill(spark, read_topic_stream(spark, folder=topic), table, cp)
     ok, why = same_rows(read_tick_table(spark, table).collect(), responses_to_ticks(landed).collect())
     assert ok, why
+
+
+def test_ingest_stopped_mid_stream_resumes_without_loss_or_repeats(spark, sf001, scratch):
+    source, table, cp = f"{scratch}/topic", f"{scratch}/table", f"{scratch}/cp"
+    for part in _split(read_messages(spark, sf001), 4):
+        part.coalesce(1).write.mode("append").parquet(source)
+    first = start_tick_ingest(read_topic_stream(spark, folder=source, max_files_per_trigger=1), table, cp,
+                              processing_time="3 seconds")
+    deadline = time.monotonic() + 120
+    while not any(p.get("numInputRows", 0) > 0 for p in first.recentProgress) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    first.stop()
+    done_first = sum(p.get("numInputRows", 0) for p in first.recentProgress)
+    assert 0 < done_first < read_messages(spark, sf001).count()
+    backfill(spark, read_topic_stream(spark, folder=source, max_files_per_trigger=1), table, cp)
+    ok, why = same_rows(read_tick_table(spark, table).collect(), parse_flatten(read_messages(spark, sf001)).collect())
+    assert ok, why
