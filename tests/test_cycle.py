@@ -111,3 +111,11 @@ def test_cycle_input_is_fixed_when_the_frame_is_built(spark, sf001, scratch):
     late.write.mode("append").parquet(table)
     assert metrics.count() == before
     assert lookback_metrics(spark.read.parquet(table), "2026-03-02 00:50:00").count() > before
+
+
+def test_history_latest_keeps_one_row_per_tick(spark, sf001):
+    ticks = normalize_ticks(read_ticks(spark, sf001)).where(F.col("timestamp").isNotNull())
+    latest = replay.cycle_history_latest(spark, sf001)
+    assert latest.count() == ticks.count()
+    ok, why = same_rows(latest.select("timestamp", "id", "symbol", "price").collect(), ticks.collect())
+    assert ok, why

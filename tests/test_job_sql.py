@@ -34,7 +34,8 @@ JOBS = [
     )
 ] + [
     (replay, name)
-    for name in ("cycle_replay", "cycle_snapshots", "cycle_leaderboards", "cycle_counts", "leaderboard_state_replay")
+    for name in ("cycle_replay", "cycle_history_latest", "cycle_snapshots", "cycle_leaderboards", "cycle_counts",
+                 "leaderboard_state_replay")
 ] + [
     (wire, name)
     for name in (

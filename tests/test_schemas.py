@@ -21,6 +21,10 @@ EXPECTED = {
         "cycle_end timestamp_ntz, timestamp timestamp_ntz, id string, symbol string, price double, "
         "change_1min double, change_5min double, sma double, ema double, volatility double"
     ),
+    "cycle_history_latest": (
+        "cycle_end timestamp_ntz, timestamp timestamp_ntz, id string, symbol string, price double, "
+        "change_1min double, change_5min double, sma double, ema double, volatility double"
+    ),
     "cycle_snapshots": (
         "cycle_end timestamp_ntz, timestamp timestamp_ntz, id string, symbol string, price double, "
         "change_1min double, change_5min double, sma double, ema double, volatility double"

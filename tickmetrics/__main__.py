@@ -25,8 +25,8 @@ JOBS = {
                      "moving_average", "short_average", "volatility", "analytics_cycle", "latest_per_key",
                      "rankable_latest", "top_gainers", "top_losers", "metrics_preview", "full_history_metrics",
                      "latest_snapshot", "duplicate_ticks", "poll_gaps")),
-        (replay, ("cycle_replay", "cycle_snapshots", "cycle_leaderboards", "cycle_counts",
-                  "leaderboard_state_replay")),
+        (replay, ("cycle_replay", "cycle_history_latest", "cycle_snapshots", "cycle_leaderboards",
+                  "cycle_counts", "leaderboard_state_replay")),
         (wire, ("validate_responses", "rejected_responses", "records_per_poll", "poll_outcomes", "whitelist_fields",
                 "build_envelopes", "publish_envelopes", "responses_to_ticks", "parse_envelopes", "parse_flatten",
                 "malformed_messages", "ticks_per_message")),

@@ -104,6 +104,23 @@ def cycle_replay(metrics: DataFrame) -> DataFrame:
     return metrics.select("cycle_end", *METRIC_COLUMNS)
 
 
+def last_cycle_rows(
+    replayed: DataFrame, lookback: str = DEFAULT_LOOKBACK, interval: str = DEFAULT_INTERVAL
+) -> DataFrame:
+    """Of the ``cycle_replay`` rows, keep each tick's row from the last cycle
+    that saw it.
+
+    Overlapping lookbacks put a tick into one or two cycles, so the appended
+    history holds some ticks twice with different metrics. The last cycle
+    containing time ``t`` starts at ``floor(t / interval) * interval``, so
+    this is a filter on each row's own columns: no join, no shuffle.
+    """
+    look = duration_micros(lookback)
+    step = duration_micros(interval)
+    last_end = from_epoch_micros(floor_div(epoch_micros("timestamp"), step) * F.lit(step) + F.lit(look))
+    return replayed.where(F.col("cycle_end") == last_end)
+
+
 def cycle_snapshots(latest: DataFrame) -> DataFrame:
     """The snapshot each scheduled run saw: ``cycle_latest`` rows, metric columns."""
     return latest.select("cycle_end", *METRIC_COLUMNS)

@@ -37,6 +37,13 @@ def cycle_replay(
     return cycles.cycles_between(rows, start, end)
 
 
+def cycle_history_latest(
+    spark: SparkSession, tables_dir: str, lookback: str = LOOKBACK, interval: str = INTERVAL, start=None, end=None
+) -> DataFrame:
+    """The replayed history with one row per tick: the last cycle that saw it."""
+    return cycles.last_cycle_rows(cycle_replay(spark, tables_dir, lookback, interval, start, end), lookback, interval)
+
+
 def cycle_snapshots(
     spark: SparkSession, tables_dir: str, lookback: str = LOOKBACK, interval: str = INTERVAL, start=None, end=None
 ) -> DataFrame:
@@ -90,6 +97,10 @@ CYCLE_METRICS_SQL = series_metrics_sql(CYCLE_TICKS_SQL, keys="cycle_end, id")
 _METRIC_LIST = ", ".join(f'"{c}"' if c == "timestamp" else c for c in METRIC_COLUMNS)
 
 CYCLE_REPLAY_SQL = f"SELECT cycle_end, {_METRIC_LIST} FROM ({CYCLE_METRICS_SQL}) x"
+CYCLE_HISTORY_LATEST_SQL = f"""
+SELECT cycle_end, {_METRIC_LIST} FROM ({CYCLE_METRICS_SQL}) x
+WHERE cycle_end = make_timestamp((epoch_us("timestamp") // {_STEP_US}) * {_STEP_US} + {_LOOK_US})
+"""
 CYCLE_SNAPSHOTS_SQL = f"SELECT cycle_end, {_METRIC_LIST} FROM ({CYCLE_METRICS_SQL}) x WHERE is_last"
 CYCLE_COUNTS_SQL = f"""
 SELECT cycle_end, count(*) AS n_ticks, count(DISTINCT id) AS n_keys FROM ({CYCLE_TICKS_SQL}) c GROUP BY cycle_end
