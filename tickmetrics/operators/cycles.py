@@ -182,9 +182,9 @@ def leaderboard_state_replay(
         )
     )
     held = spans.select(
-        "id", "symbol", entries.alias("_entry"), F.explode(F.sequence("_us", last_held, F.lit(step))).alias("_at")
-    )
-    return held.where(F.col("_entry.rank") <= k).select(
+        "id", "symbol", entries.alias("_entry"), F.sequence("_us", last_held, F.lit(step)).alias("_held")
+    ).where(F.col("_entry.rank") <= k)
+    return held.select("id", "symbol", "_entry", F.explode("_held").alias("_at")).select(
         from_epoch_micros(F.col("_at")).alias("cycle_end"),
         F.col("_entry.board").alias("board"),
         F.col("_entry.rank").cast("int").alias("rank"),
