@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 #: Word pieces that a worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 1_200_000
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> str:
