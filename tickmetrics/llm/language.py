@@ -148,13 +148,13 @@ def identify_languages(pages: DataFrame, labelled: DataFrame) -> DataFrame:
     # How often each language comes with the value seen; the page's own share is left out.
     for clue in ("declared", "suffix", "path"):
         sums = rows.groupBy(clue).agg(*(F.sum(f"p{i}").alias(f"{clue}{i}") for i in k))
-        rows = rows.join(sums, clue)
+        rows = rows.join(saved(sums, "page-clues"), clue)
         scores = [
             s + F.log((F.col(f"{clue}{i}") - F.col(f"p{i}") + 0.5) / (totals[f"p{i}"] + 1.0)) for i, s in zip(k, scores)
         ]
     for level in ("domain", "host"):
         sums = rows.groupBy(level).agg(F.count("*").alias(f"n_{level}"), *(F.sum(f"p{i}").alias(f"{level}{i}") for i in k))
-        rows = rows.join(sums, level)
+        rows = rows.join(saved(sums, "page-hosts"), level)
     for i in k:
         prior = F.lit(overall[i])
         for level in ("domain", "host"):

@@ -135,16 +135,8 @@ def spans_of(text: Column, kind: Kind) -> Column:
     return F.when(text.rlike(kind.needs), spans.cast(span)).otherwise(F.array().cast(span))
 
 
-def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``spans``, an array of ``(kind, start, end, score)`` ordered by start.
-
-    Email addresses, IPv4 addresses, payment cards (14 to 19 digits that pass
-    Luhn) and phone numbers in international form are always kept. Bank
-    accounts need a valid mod-97 checksum, and numbers shaped like national ids
-    need a word nearby that says so. Spans of different kinds may overlap.
-    Offsets count characters. Null and empty texts have no spans; all rows and
-    other columns stay (``spans`` itself is replaced).
-    """
+def personal_spans(text: str) -> Column:
+    """The spans of column ``text`` as ``find_personal_data`` gives them."""
     # Kinds are looked for only in texts that hold a digit or an at sign.
     body = F.when(F.col(text).rlike("[0-9@]"), F.col(text)).otherwise("")
     found = let(body, lambda t: F.flatten(F.array(*(spans_of(t, k) for k in KINDS))))
@@ -155,7 +147,20 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
             s["start"], F.coalesce(*(F.when(s["kind"] == k, i) for k, i in rank.items())).alias("rank"), s.alias("span")
         ),
     )
-    return docs.withColumn("spans", F.transform(F.array_sort(keyed), lambda s: s["span"]))
+    return F.transform(F.array_sort(keyed), lambda s: s["span"])
+
+
+def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Add ``spans``, an array of ``(kind, start, end, score)`` ordered by start.
+
+    Email addresses, IPv4 addresses, payment cards (14 to 19 digits that pass
+    Luhn) and phone numbers in international form are always kept. Bank
+    accounts need a valid mod-97 checksum, and numbers shaped like national ids
+    need a word nearby that says so. Spans of different kinds may overlap.
+    Offsets count characters. Null and empty texts have no spans; all rows and
+    other columns stay (``spans`` itself is replaced).
+    """
+    return docs.withColumn("spans", personal_spans(text))
 
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -181,9 +186,8 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
             spans, state, add, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(t, s["at"] + 1, F.length(t)))
         )
 
-    found = find_personal_data(docs, text)
-    cleaned = F.when(F.size("spans") > 0, cut(F.col("spans"))).otherwise(t)
-    return found.withColumn(text, cleaned).select(*docs.columns)
+    cleaned = let(personal_spans(text), lambda spans: F.when(F.size(spans) > 0, cut(spans)).otherwise(t))
+    return docs.withColumn(text, cleaned)
 
 
 def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
