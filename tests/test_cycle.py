@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from conftest import same_rows
 from test_series import AS_OF, hand_series
 from helpers import ListSink
-from tickmetrics.operators.cycles import cycle_metrics, cycle_replay
+from tickmetrics.operators.cycles import assign_cycles, cycle_metrics, cycle_replay, leaderboard_state_replay
 from tickmetrics.operators.lookback import normalize_ticks
 from tickmetrics.plans import replay
 from tickmetrics.plans.cycle import CycleSinks, lookback_metrics, run_analytics_cycle
@@ -119,3 +119,21 @@ def test_history_latest_keeps_one_row_per_tick(spark, sf001):
     assert latest.count() == ticks.count()
     ok, why = same_rows(latest.select("timestamp", "id", "symbol", "price").collect(), ticks.collect())
     assert ok, why
+
+
+def test_ticks_between_two_short_lookbacks_belong_to_no_cycle(spark):
+    """With 3 minutes every 6, a tick appears only in cycles that contain it."""
+    typed = spark.sql("select timestamp_ntz'2026-03-02 00:00:00' + make_interval(0,0,0,0,0,m) timestamp, m from range(12) t(m)")
+    tagged = assign_cycles(typed, "3 minutes", "6 minutes").selectExpr("m", "minute(cycle_end) as e").collect()
+    assert sorted((r.m, r.e) for r in tagged) == [(m, 3 if m < 6 else 9) for m in (0, 1, 2, 6, 7, 8)]
+
+
+def test_stored_boards_carry_over_and_empty(spark):
+    """Cycle 2 saw no tick, so boards stay; cycle 3 had nothing to rank, so they empty; ties go by id."""
+    rows = [(6, "b", "B", 1.0), (6, "a", "A", 1.0), (6, None, "N", float("nan")), (18, "a", "A", None), (24, "c", "C", 2.0)]
+    latest = spark.createDataFrame(rows, "m int, id string, symbol string, change_5min double").selectExpr(
+        "timestamp_ntz'2026-03-02 00:00:00' + make_interval(0,0,0,0,0,m) cycle_end", "id", "symbol", "change_5min")
+    state = leaderboard_state_replay(latest).selectExpr("minute(cycle_end) m", "board", "rank", "id").collect()
+    first = {("gainers", 1, None), ("gainers", 2, "a"), ("gainers", 3, "b"), ("losers", 1, "a"), ("losers", 2, "b"), ("losers", 3, None)}
+    want = {(m, *r) for m in (6, 12) for r in first} | {(24, "gainers", 1, "c"), (24, "losers", 1, "c")}
+    assert {tuple(r) for r in state} == want and len(state) == len(want)

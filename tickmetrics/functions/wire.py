@@ -24,6 +24,27 @@ def decode_value(value: Column | str) -> Column:
     return F.try_validate_utf8(_col(value).cast("string"))
 
 
+def complete_json(text: Column) -> Column:
+    """True for text that is one JSON value with nothing after it.
+
+    The value must stand as an array's only element and as an object's only
+    member, which text after it can't do both. A bare ``NaN`` counts as a
+    number; strings in single quotes don't count as JSON.
+    """
+    plain = F.regexp_replace(text, r":\s*NaN\b", ":0")
+    alone = (F.json_array_length(F.concat(F.lit("["), plain, F.lit("]"))) == 1) & (
+        F.size(F.json_object_keys(F.concat(F.lit('{"v":'), plain, F.lit("}")))) == 1
+    )
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    quoted = F.from_json(wrapped, "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(alone & (~text.contains("'") | quoted.isNotNull()), F.lit(False))
+
+
+def _coins(elements: Column) -> Column:
+    """Coins of an array's elements, one by one, so that one that is no object loses nothing but itself."""
+    return F.transform(elements, lambda e: F.from_json(e, COIN))
+
+
 def envelope_from_json(text: Column | str) -> Column:
     """Parse envelope text against the fixed envelope schema.
 
@@ -31,15 +52,23 @@ def envelope_from_json(text: Column | str) -> Column:
     anything after the closing brace. Within a coin a mistyped field becomes
     NULL and its siblings survive: a string price, a fractional or
     out-of-range ``market_cap`` (7.5 and 7.0 alike). JSON numbers in text
-    fields keep their decimal text, and a bare ``NaN`` price is kept.
+    fields keep their decimal text, and a bare ``NaN`` price is kept. An
+    element that is no object becomes a coin of NULLs.
     """
-    t = _col(text)
-    return F.when(F.btrim(t, F.lit(JSON_WHITESPACE)).endswith("}"), F.from_json(t, ENVELOPE))
+    t = F.btrim(_col(text), F.lit(JSON_WHITESPACE))
+    loose = F.from_json(t, "timestamp string, data array<string>")
+    by_element = F.struct(loose["timestamp"].alias("timestamp"), _coins(loose["data"]).alias("data"))
+    # An array around the parsed value lets it be read twice and parsed once.
+    parsed = F.transform(
+        F.array(F.from_json(t, ENVELOPE)), lambda e: F.when(e["data"].isNotNull(), e).otherwise(by_element)
+    )[0]
+    return F.when(t.endswith("}") & complete_json(t), parsed)
 
 
 def coins_from_json(text: Column | str) -> Column:
     """Parse an API body (a JSON array of coins) into an array of coin structs."""
-    return F.from_json(_col(text), "array<" + COIN.simpleString() + ">")
+    t = _col(text)
+    return F.coalesce(F.from_json(t, "array<" + COIN.simpleString() + ">"), _coins(F.from_json(t, "array<string>")))
 
 
 def trim_body(body: Column | str) -> Column:
@@ -53,7 +82,7 @@ def accepted_response(status: Column | str, body: Column | str) -> Column:
     s = _col(status)
     text = trim_body(body)
     status_ok = s.isNull() | s.between(200, 299)
-    is_array = F.json_array_length(text).isNotNull() & text.endswith("]")
+    is_array = F.json_array_length(text).isNotNull() & text.endswith("]") & complete_json(text)
     return status_ok & F.coalesce(is_array, F.lit(False))
 
 
@@ -77,6 +106,11 @@ def whitelist_coin(element: Column) -> Column:
     )
 
 
+def published_coin(coin: Column) -> Column:
+    """A typed coin with its fields as JSON values, for bodies that have no JSON values of their own."""
+    return F.struct(*[coin[name].cast("variant").alias(name) for name in COIN_FIELDS])
+
+
 def body_elements(body: Column | str) -> Column:
     """The elements of a JSON-array body as ``array<variant>``; NULL otherwise."""
     return F.try_variant_get(F.try_parse_json(trim_body(body)), "$", "array<variant>")

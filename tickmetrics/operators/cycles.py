@@ -46,8 +46,9 @@ def assign_cycles(
     t = epoch_micros("timestamp")
     first = floor_div(t - F.lit(look), step) + F.lit(1)
     last = floor_div(t, step)
-    k = F.explode(F.sequence(first, last))
-    tagged = typed.where(F.col("timestamp").isNotNull()).withColumn("_k", k)
+    # With a lookback shorter than the interval, some ticks lie between two cycles.
+    seen = typed.where(F.col("timestamp").isNotNull() & (first <= last))
+    tagged = seen.withColumn("_k", F.explode(F.when(first <= last, F.sequence(first, F.greatest(first, last)))))
     return tagged.withColumn("cycle_end", from_epoch_micros(F.col("_k") * F.lit(step) + F.lit(look))).drop("_k")
 
 
@@ -172,7 +173,8 @@ def leaderboard_state_replay(
     kept = ranked.where(on_board | (F.col("_g") == 1)).select(
         "cycle_end", "id", "symbol", "_g", "_l", on_board.alias("_on_board"), epoch_micros("cycle_end").alias("_us")
     )
-    later = Window.orderBy("_us").rangeBetween(1, Window.unboundedFollowing)
+    # In falling order the frame only grows, so the window takes one pass.
+    later = Window.orderBy(F.col("_us").desc()).rangeBetween(Window.unboundedPreceding, -1)
     spans = kept.withColumn("_next", F.min("_us").over(later)).where("_on_board")
     last_held = F.coalesce(F.col("_next") - F.lit(step), F.col("_us"))
     entries = F.explode(

@@ -11,6 +11,8 @@ from tickmetrics.schemas import METRIC_COLUMNS
 
 TOP_K = 5
 PREVIEW_ROWS = 20
+#: Parts in which each group is ranked before its leaders are compared.
+SPLITS = 64
 
 
 def latest_per_key(metrics: DataFrame) -> DataFrame:
@@ -49,20 +51,26 @@ def top_board(rankable_rows: DataFrame, board: str, k: int = TOP_K) -> DataFrame
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "id", "symbol")
 
 
+def board_places(rows: DataFrame, group: Sequence[str | Column], k: int) -> DataFrame:
+    """Add each row's place on both boards of its group, ``_gainers`` and ``_losers``; keep places up to ``k``."""
+    ranks = {
+        f"_{board}": F.row_number().over(Window.partitionBy(*group).orderBy(*_board_order(board)))
+        for board in ("gainers", "losers")
+    }
+    return rows.withColumns(ranks).where((F.col("_gainers") <= k) | (F.col("_losers") <= k))
+
+
 def boards_by_group(
     rankable_rows: DataFrame, group: Sequence[str], k: int = TOP_K
 ) -> DataFrame:
     """Both boards for every group (for example every replayed cycle).
 
-    Output: the group columns, ``board``, ``rank``, ``id``, ``symbol``. Both
-    rankings are window functions over one shuffle by the group, so the
-    input is computed once for the two boards.
+    Output: the group columns, ``board``, ``rank``, ``id``, ``symbol``. A
+    group's rows are ranked in ``SPLITS`` parts first, so a group of any size is
+    spread over tasks and only each part's leaders meet in the final ranking.
     """
-    ranks = {
-        "_gainers": F.row_number().over(Window.partitionBy(*group).orderBy(*_board_order("gainers"))),
-        "_losers": F.row_number().over(Window.partitionBy(*group).orderBy(*_board_order("losers"))),
-    }
-    ranked = rankable_rows.withColumns(ranks).where((F.col("_gainers") <= k) | (F.col("_losers") <= k))
+    ranked = board_places(rankable_rows, [*group, F.pmod(F.xxhash64("id"), F.lit(SPLITS))], k)
+    ranked = board_places(ranked.drop("_gainers", "_losers"), group, k)
     entries = F.explode(
         F.array(
             F.struct(F.lit("gainers").alias("board"), F.col("_gainers").alias("rank")),

@@ -17,6 +17,7 @@ from tickmetrics.functions.wire import (
     coins_from_json,
     encode_envelope,
     poll_stamp,
+    published_coin,
     trim_body,
     whitelist_coin,
 )
@@ -94,7 +95,10 @@ def publish_records(responses: DataFrame) -> DataFrame:
     nulls.
     """
     accepted = validate_responses(responses)
-    data = F.transform(body_elements("body"), whitelist_coin)
+    # A coin that repeats a key has no JSON value; its typed fields are published.
+    data = F.coalesce(
+        F.transform(body_elements("body"), whitelist_coin), F.transform(coins_from_json("body"), published_coin)
+    )
     return accepted.select(
         F.lit(None).cast("binary").alias("key"),
         encode_envelope(poll_stamp("fetched_at"), data).alias("value"),
