@@ -45,15 +45,19 @@ def repeated_words(words: Column) -> Column:
             return F.coalesce(F.get(sorted_windows, j)["h"] == x["h"], F.lit(False))
 
         twice = F.filter(sorted_windows, lambda x, j: same(x, j + 1) | same(x, j - 1))
-        return let(F.array_sort(F.transform(twice, lambda x: x["at"])), covered)
+        return let(F.sort_array(F.transform(twice, lambda x: x["at"])), covered)
 
     def of_hashes(hashes: Column) -> Column:
         windows = F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("at")))
         unique = F.size(F.array_distinct(hashes)) == F.size(hashes)
-        return F.when(unique, 0).otherwise(let(F.array_sort(windows), doubled))
+        return F.when(unique, 0).otherwise(let(F.sort_array(windows), doubled))
 
-    starts = F.sequence(F.lit(1), F.size(words) - (WINDOW - 1))
-    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, WINDOW)))
+    def windows_of(word_hashes: Column) -> Column:
+        # Each word is hashed once; windows combine the hashes. The last places start no whole window.
+        whole = F.slice(word_hashes, 1, F.size(word_hashes) - (WINDOW - 1))
+        return F.transform(whole, lambda h, i: F.xxhash64(h, *(F.get(word_hashes, i + k) for k in range(1, WINDOW))))
+
+    hashes = let(F.transform(words, lambda w: F.xxhash64(w)), windows_of)
     return F.when(F.size(words) > WINDOW, let(hashes, of_hashes)).otherwise(0)
 
 
@@ -165,10 +169,10 @@ def _base_failed() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
-def _counted(docs: DataFrame) -> DataFrame:
-    """``doc_id, lang, source``, the counts and the verdict of the fixed limits."""
-    counts = docs.select("doc_id", "lang", "source", text_statistics().alias("c"))
-    counts = counts.select("doc_id", "lang", "source", "c.*").select("*", "words.*").drop("words")
+def _counted(docs: DataFrame, *more: Column) -> DataFrame:
+    """``doc_id, lang, source``, the columns ``more``, the counts and the verdict of the fixed limits."""
+    kept = docs.select("doc_id", "lang", "source", *more, text_statistics().alias("_counts"))
+    counts = kept.select("*", "_counts.*").select("*", "words.*").drop("_counts", "words")
     return counts.withColumn("base_failed", _base_failed())
 
 
@@ -194,14 +198,12 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, with their own columns.
 
-    Texts are counted twice, once for the estimates and once for the verdict;
-    that costs less than moving them through a shuffle.
+    Every text is counted once: its row is written with its counts, and the
+    verdict reads that table, so texts never move through a shuffle.
     """
-    groups = group_estimates(saved(_counted(docs), "quality").withColumns(_features()).where("not base_failed"))
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
-    counts = docs.select(row, "lang", "source", text_statistics().alias("c"))
-    counts = counts.select("row", "lang", "source", "c.*").select("*", "words.*").drop("words").where(~_base_failed())
-    judged = _join_groups(counts.withColumns(_features()), groups, "left")
+    features = saved(_counted(docs, row), "quality").where("not base_failed").withColumns(_features())
+    judged = _join_groups(features, group_estimates(features), "left")
     return judged.where(F.coalesce(_distance() <= CUTOFF, F.lit(True))).select("row.*")
 
 
