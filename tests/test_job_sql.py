@@ -31,11 +31,13 @@ JOBS = [
         "latest_snapshot",
         "duplicate_ticks",
         "poll_gaps",
+        "price_candles",
+        "market_dominance",
     )
 ] + [
     (replay, name)
     for name in ("cycle_replay", "cycle_history_latest", "cycle_snapshots", "cycle_leaderboards", "cycle_counts",
-                 "leaderboard_state_replay")
+                 "leaderboard_state_replay", "board_follow_up")
 ] + [
     (wire, name)
     for name in (

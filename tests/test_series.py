@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
-import io
 import math
 import random
 
@@ -13,7 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import same_rows
 from helpers import series_metrics
-from tickmetrics.operators import ranking, series
+from tickmetrics.operators import ranking
 from tickmetrics.operators.lookback import normalize_ticks
 from tickmetrics.operators.series import SeriesSpec, last_row_metrics, with_series_metrics
 from tickmetrics.plans.cycle import lookback_metrics
@@ -21,6 +19,8 @@ from tickmetrics.sources.tables import read_ticks
 
 START = dt.datetime(2026, 1, 1)
 AS_OF = "2026-01-01 00:07:00"
+# Wide enough to hold every series whole, like a single window.
+ONE_BUCKET = "1000000 hours"
 
 
 def _stamp(i: int) -> str:
@@ -53,9 +53,9 @@ def hand_ticks(spark):
     return spark.createDataFrame(hand_series(), "timestamp string, id string, symbol string, price double")
 
 
-@pytest.mark.parametrize("split_rows", [None, 3])
-def test_hand_series_counts_and_latest(hand_ticks, split_rows):
-    m = lookback_metrics(hand_ticks, AS_OF, split_rows=split_rows, chunk_rows=2)
+@pytest.mark.parametrize("bucket", [ONE_BUCKET, "1 minute"])
+def test_hand_series_counts_and_latest(hand_ticks, bucket):
+    m = lookback_metrics(hand_ticks, AS_OF, bucket=bucket)
     rows = m.collect()
     assert len(rows) == 117
     assert sum(r.change_1min is not None for r in rows) == 97
@@ -131,11 +131,11 @@ def _odd_rows(n_keys=6, n_rows=900, seed=7):
     return rows
 
 
-@pytest.mark.parametrize("split_rows,chunk_rows", [(None, 1), (50, 4), (10, 1), (200, 60)])
-def test_metrics_match_plain_python(spark, split_rows, chunk_rows):
+@pytest.mark.parametrize("bucket", [ONE_BUCKET, "1 hour", "7 minutes", "15 seconds"])
+def test_metrics_match_plain_python(spark, bucket):
     rows = _odd_rows()
     df = spark.createDataFrame(rows, "timestamp timestamp_ntz, id string, symbol string, price double")
-    got = with_series_metrics(df, split_rows=split_rows, chunk_rows=chunk_rows)
+    got = with_series_metrics(df, bucket=bucket)
     cols = ["timestamp", "id", "symbol", "price", "price_lag2", "price_lag10", "change_1min", "change_5min",
             "sma", "ema", "volatility", "is_last"]
     expected = [tuple(r[c] for c in cols) for r in series_metrics(rows)]
@@ -153,35 +153,27 @@ def test_split_equals_single_window_on_ticks(spark, sf001, keys):
     typed = normalize_ticks(read_ticks(spark, sf001)).where(F.col("timestamp").isNotNull())
     typed = typed.withColumn("cycle_end", F.date_trunc("hour", "timestamp").cast("timestamp_ntz"))
     spec = SeriesSpec(keys=keys)
-    plain = with_series_metrics(typed, spec, split_rows=None)
-    split = with_series_metrics(typed, spec, split_rows=40, chunk_rows=5)
+    plain = with_series_metrics(typed, spec, bucket=ONE_BUCKET)
+    split = with_series_metrics(typed, spec, bucket="3 minutes")
     ok, why = same_rows(split.collect(), plain.collect())
     assert ok, why
 
 
-def test_session_settings_drive_the_split(spark, sf001):
-    typed = normalize_ticks(read_ticks(spark, sf001)).where(F.col("timestamp").isNotNull())
-    plain = with_series_metrics(typed, split_rows=None).collect()
-    spark.conf.set("spark.tickmetrics.series.splitRows", "30")
-    spark.conf.set("spark.tickmetrics.series.chunkRows", "9")
+def test_building_the_metrics_runs_no_job(spark, sf001):
+    typed = normalize_ticks(read_ticks(spark, sf001))
+    spark.sparkContext.setJobGroup("building", "metrics are only planned")
     try:
-        split = with_series_metrics(typed)
-        out = io.StringIO()
-        with contextlib.redirect_stdout(out):
-            split.explain(True)
-        assert "_halo" in out.getvalue()
-        ok, why = same_rows(split.collect(), plain)
-        assert ok, why
+        with_series_metrics(typed)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
     finally:
-        spark.conf.unset("spark.tickmetrics.series.splitRows")
-        spark.conf.unset("spark.tickmetrics.series.chunkRows")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
 def test_results_ignore_input_order_and_partitioning(spark, sf001):
     typed = normalize_ticks(read_ticks(spark, sf001)).where(F.col("timestamp").isNotNull())
-    base = with_series_metrics(typed, split_rows=None).collect()
+    base = with_series_metrics(typed, bucket=ONE_BUCKET).collect()
     shuffled = typed.repartition(13).orderBy(F.rand(3))
-    ok, why = same_rows(with_series_metrics(shuffled, split_rows=None).collect(), base)
+    ok, why = same_rows(with_series_metrics(shuffled, bucket=ONE_BUCKET).collect(), base)
     assert ok, why
 
 
@@ -193,7 +185,7 @@ def test_last_row_metrics_equal_full_metrics(spark, keys):
     spec = SeriesSpec(keys=keys)
     cols = ["cycle_end", "timestamp", "id", "symbol", "price", "change_1min", "change_5min", "sma", "ema",
             "volatility"]
-    full = with_series_metrics(df, spec, split_rows=None).where("is_last").select(*cols).collect()
+    full = with_series_metrics(df, spec, bucket=ONE_BUCKET).where("is_last").select(*cols).collect()
     last = last_row_metrics(df, spec).select(*cols).collect()
     ok, why = same_rows(last, full)
     assert ok, why
@@ -218,17 +210,8 @@ def test_split_handles_gaps_ties_and_missing_times(spark):
     for i in range(30):
         rows.append({"timestamp": START + dt.timedelta(minutes=i), "id": "cold", "symbol": "c", "price": 1.0 + i})
     df = spark.createDataFrame(rows, "timestamp timestamp_ntz, id string, symbol string, price double")
-    plain = with_series_metrics(df, split_rows=None).collect()
-    for chunk_rows in (1, 3, 17, 100):
-        split = with_series_metrics(df, split_rows=50, chunk_rows=chunk_rows).collect()
+    plain = with_series_metrics(df, bucket=ONE_BUCKET).collect()
+    for bucket in ("1 second", "17 seconds", "1 hour", "48 hours"):
+        split = with_series_metrics(df, bucket=bucket).collect()
         ok, why = same_rows(split, plain)
-        assert ok, (chunk_rows, why)
-
-
-def test_split_plan_joins_without_broadcast_past_its_limit(spark, sf001, monkeypatch):
-    monkeypatch.setattr(series, "BROADCAST_PLAN_LIMIT", 0)
-    typed = normalize_ticks(read_ticks(spark, sf001)).where(F.col("timestamp").isNotNull())
-    plain = with_series_metrics(typed, split_rows=None).collect()
-    split = series.with_series_metrics(typed, split_rows=300, chunk_rows=50).collect()
-    ok, why = same_rows(split, plain)
-    assert ok, why
+        assert ok, (bucket, why)

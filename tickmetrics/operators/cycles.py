@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickmetrics.functions.changes import percent_change
 from tickmetrics.functions.timeparse import (
     duration_micros,
     epoch_micros,
@@ -132,6 +133,28 @@ def cycle_leaderboards(latest: DataFrame, k: int = TOP_K) -> DataFrame:
     return boards_by_group(rankable(latest), ["cycle_end"], k)
 
 
+def board_follow_up(latest: DataFrame, interval: str = DEFAULT_INTERVAL, later: str = "1 hour") -> DataFrame:
+    """Each board coin's price in its cycle, in the next one and ``later``, with the percent changes.
+
+    A coin without a row in exactly that cycle has a NULL price and change
+    there. One join finds all three prices: each board row asks for the three
+    cycles, and only the few board rows are repeated.
+    """
+    ahead = {"price": 0, "price_next": duration_micros(interval), "price_hour": duration_micros(later)}
+    wanted = F.explode(F.array(*(F.struct(F.lit(n).alias("name"), F.lit(us).alias("us")) for n, us in ahead.items())))
+    asked = cycle_leaderboards(latest).select("cycle_end", "board", "rank", "id", wanted.alias("_ask"))
+    asked = asked.withColumn("_at", from_epoch_micros(epoch_micros("cycle_end") + F.col("_ask.us")))
+    prices = latest.select(F.col("cycle_end").alias("_end"), F.col("id").alias("_id"), F.col("price").alias("_price"))
+    found = asked.join(prices, (F.col("_at") == F.col("_end")) & F.col("id").eqNullSafe(F.col("_id")), "left")
+    rows = found.groupBy("cycle_end", "board", "rank", "id").agg(
+        *(F.max(F.when(F.col("_ask.name") == n, F.col("_price"))).alias(n) for n in ahead)
+    )
+    return rows.withColumns({
+        "change_next": percent_change(F.col("price_next"), F.col("price")),
+        "change_hour": percent_change(F.col("price_hour"), F.col("price")),
+    })
+
+
 def cycle_counts(
     typed: DataFrame, lookback: str = DEFAULT_LOOKBACK, interval: str = DEFAULT_INTERVAL
 ) -> DataFrame:

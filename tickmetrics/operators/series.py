@@ -7,11 +7,12 @@ time, and trail the current row.
 
 Skew. One series may hold a large share of all rows (a coin every poller
 quotes). A plain ``Window.partitionBy(key)`` would send all of it to one task,
-so series with more than ``split_rows`` rows are cut into time chunks of about
-``chunk_rows`` rows each. Every chunk is computed in its own window partition
-together with a *halo*: the last rows of the series before the chunk, as many
-as the deepest frame looks back. The halo rows only feed the frames and are
-dropped afterwards, so the result is exactly that of the single window.
+so every series is cut into fixed time buckets counted from 1970-01-01. Each
+bucket is computed in its own window partition together with a *halo*: the
+last rows of the series before the bucket, as many as the deepest frame looks
+back. The halo rows only feed the frames and are dropped afterwards, so the
+result is exactly that of the single window. The plan is the same at every
+size, and building it reads no data.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmetrics.functions.changes import percent_change
-from tickmetrics.functions.timeparse import epoch_micros, floor_div
+from tickmetrics.functions.timeparse import duration_micros, epoch_micros, floor_div
 
 # Frame sizes of the feed's metrics: lags of 2 and 10 rows, a 5-row simple
 # mean and volatility, and the 3-row mean the feed calls ema.
@@ -32,15 +33,11 @@ LONG_LAG = 10
 SMA_ROWS = 5
 EMA_ROWS = 3
 
-# Series above this many rows are split into time chunks (see module doc).
-# Sessions can override both with the settings below; "off" disables splits.
-DEFAULT_SPLIT_ROWS = 4_000_000
-DEFAULT_CHUNK_ROWS = 1_000_000
-SPLIT_ROWS_CONF = "spark.tickmetrics.series.splitRows"
-CHUNK_ROWS_CONF = "spark.tickmetrics.series.chunkRows"
-FROM_SESSION = "session"
-# Hot series are joined to their chunk plan by broadcast up to this many.
-BROADCAST_PLAN_LIMIT = 200_000
+# Width of the time buckets that series are cut into (see module doc). A task
+# holds at least one bucket of one series, so denser feeds want shorter ones.
+DEFAULT_BUCKET = "6 hours"
+# Where a row stands in a bucket: a copy before it, one of its own, a copy behind it.
+BEFORE, WITHIN, BEHIND = 0, 1, 2
 
 
 @dataclass(frozen=True)
@@ -61,14 +58,6 @@ class SeriesSpec:
         return [F.col(c).desc_nulls_last() for c in cols]
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    cond = None
-    for a, b in pairs:
-        c = left[a].eqNullSafe(right[b])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def _metric_columns(w: Window, value: str, lags: Sequence[int], sma_rows: int, ema_rows: int) -> dict[str, Column]:
     price = F.col(value)
     lag_short, lag_long = lags
@@ -93,8 +82,7 @@ def with_series_metrics(
     lags: tuple[int, int] = (SHORT_LAG, LONG_LAG),
     sma_rows: int = SMA_ROWS,
     ema_rows: int = EMA_ROWS,
-    split_rows: int | str | None = FROM_SESSION,
-    chunk_rows: int | str = FROM_SESSION,
+    bucket: str = DEFAULT_BUCKET,
 ) -> DataFrame:
     """Add per-series metrics to every row of ``df``.
 
@@ -107,119 +95,41 @@ def with_series_metrics(
     deviation of values, not returns, over the ``sma_rows`` frame) and
     ``is_last`` (true on the series' final row).
 
-    ``split_rows=None`` always uses one window partition per series; by
-    default both thresholds come from the session settings
-    ``spark.tickmetrics.series.splitRows`` and ``...chunkRows``. With
-    splitting on, the call runs one small job right away (rows per series)
-    to decide which series to split; the returned DataFrame is lazy.
-    """
-    split_rows, chunk_rows = _thresholds(df, split_rows, chunk_rows)
-    if split_rows is not None:
-        plan = _hot_series_plan(df, spec, split_rows, chunk_rows)
-        if plan is not None:
-            return _split_series_metrics(df, spec, plan, lags, sma_rows, ema_rows)
-    w = Window.partitionBy(*spec.keys).orderBy(*spec.order())
-    return df.withColumns(_metric_columns(w, spec.value, lags, sma_rows, ema_rows))
-
-
-def _thresholds(df: DataFrame, split_rows, chunk_rows) -> tuple[int | None, int]:
-    conf = df.sparkSession.conf
-    if split_rows == FROM_SESSION:
-        value = str(conf.get(SPLIT_ROWS_CONF, str(DEFAULT_SPLIT_ROWS))).strip().lower()
-        split_rows = None if value in ("off", "none", "false", "") else int(value)
-    if chunk_rows == FROM_SESSION:
-        chunk_rows = int(conf.get(CHUNK_ROWS_CONF, str(DEFAULT_CHUNK_ROWS)))
-    return split_rows, max(1, int(chunk_rows))
-
-
-def _hot_series_plan(df: DataFrame, spec: SeriesSpec, split_rows: int, chunk_rows: int) -> DataFrame | None:
-    """Chunk plan for the series above ``split_rows`` rows, or None if none is.
-
-    One partial aggregate over the input counts rows per series. The hot
-    series are few (at most ``rows / split_rows``); their plan is collected
-    and broadcast when that number is under ``BROADCAST_PLAN_LIMIT``, and
-    shuffle-joined otherwise.
+    ``bucket`` is the width of the time buckets that are computed apart; it
+    changes how the work is dealt out, never the result. Rows without a time
+    come first in their series and share one bucket.
     """
-    t_us = epoch_micros(spec.time)
-    stats = (
-        df.groupBy(*spec.keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(t_us).alias("_t0"), F.max(t_us).alias("_t1"))
-        .where(F.col("_n") > F.lit(split_rows))
-    )
-    rows = stats.limit(BROADCAST_PLAN_LIMIT + 1).collect()
-    if not rows:
-        return None
-    span = F.coalesce(F.col("_t1") - F.col("_t0"), F.lit(0)) + F.lit(1)
-    bucket = F.greatest(F.lit(1), F.ceil(span * F.lit(float(chunk_rows)) / F.col("_n")).cast("long"))
-    if len(rows) <= BROADCAST_PLAN_LIMIT:
-        spark = df.sparkSession
-        schema = stats.schema
-        plan_df = F.broadcast(spark.createDataFrame(rows, schema))
-    else:
-        plan_df = stats
-    # A series whose times are all NULL keeps every row in chunk -1.
-    last_chunk = floor_div(F.col("_t1") - F.col("_t0"), F.col("_bucket"))
-    plan_df = plan_df.withColumn("_bucket", bucket).withColumn(
-        "_last_chunk", F.coalesce(last_chunk, F.lit(-1).cast("long"))
-    )
-    renamed = [F.col(k).alias(f"_pk{i}") for i, k in enumerate(spec.keys)]
-    return plan_df.select(*renamed, "_t0", "_bucket", "_last_chunk")
-
-
-def _split_series_metrics(
-    df: DataFrame,
-    spec: SeriesSpec,
-    plan: DataFrame,
-    lags: tuple[int, int],
-    sma_rows: int,
-    ema_rows: int,
-) -> DataFrame:
     depth = max(max(lags), sma_rows - 1, ema_rows - 1)
     columns = df.columns
     keys = list(spec.keys)
-    pairs = [(k, f"_pk{i}") for i, k in enumerate(keys)]
-
-    joined = df.join(plan, _null_safe_on(df, plan, pairs), "left").drop(*[p for _, p in pairs])
-    t_us = epoch_micros(spec.time)
-    chunked = joined.withColumns(
-        {
-            "_hot": F.col("_bucket").isNotNull(),
-            "_chunk": F.when(F.col("_bucket").isNull(), F.lit(0).cast("long"))
-            .when(F.col(spec.time).isNull(), F.lit(-1).cast("long"))
-            .otherwise(floor_div(t_us - F.col("_t0"), F.col("_bucket"))),
-            "_last_chunk": F.coalesce(F.col("_last_chunk"), F.lit(0).cast("long")),
-        }
-    ).drop("_t0", "_bucket")
-
-    # The last `depth` rows of every chunk of a hot series; the partial
-    # window-group limit keeps this shuffle to `depth` rows per chunk.
-    w_rev = Window.partitionBy(*keys, "_chunk").orderBy(*spec.reverse_order())
-    tails = (
-        chunked.where("_hot")
-        .select(*columns, "_chunk")
-        .withColumn("_r", F.row_number().over(w_rev))
-        .where(F.col("_r") <= depth)
-    )
-
-    # In series order the tail rows hold, for every chunk, the last `depth`
-    # rows before the next chunk starts. A chunk's final row (`_r == 1`) names
-    # the next chunk; each tail row is halo for the next chunk of every chunk
-    # that ends within `depth` tail rows of it. This is one window over the
-    # small tail table (about `depth` rows per chunk), keyed by series.
-    w_tail = Window.partitionBy(*keys).orderBy(F.col("_chunk").asc(), F.col("_r").desc())
+    before_all = F.lit(-(1 << 62))
+    number = F.coalesce(floor_div(epoch_micros(spec.time), duration_micros(bucket)), before_all)
+    rows = df.withColumn("_bucket", number)
+
+    # The last `depth` rows of every bucket; the partial window-group limit
+    # keeps this shuffle to `depth` rows per bucket and task.
+    w_rev = Window.partitionBy(*keys, "_bucket").orderBy(*spec.reverse_order())
+    tails = rows.withColumn("_r", F.row_number().over(w_rev)).where(F.col("_r") <= depth)
+
+    # A bucket's final row (`_r == 1`) names the next bucket that has rows. Each
+    # tail row goes before the next bucket of every bucket that ends within
+    # `depth` tail rows of it. A final row with a successor also goes behind its
+    # own bucket, which shows that the series goes on.
+    w_tail = Window.partitionBy(*keys).orderBy(F.col("_bucket").asc(), F.col("_r").desc())
+    following = F.collect_list("_next").over(w_tail.rowsBetween(Window.currentRow, depth - 1))
+    before = F.transform("_following", lambda b: F.struct(b.alias("bucket"), F.lit(BEFORE).alias("place")))
+    behind = F.array(F.struct(F.col("_bucket").alias("bucket"), F.lit(BEHIND).alias("place")))
     halo = (
-        tails.withColumn("_next", F.when(F.col("_r") == 1, F.lead("_chunk").over(w_tail)))
-        .withColumn("_targets", F.collect_list("_next").over(w_tail.rowsBetween(Window.currentRow, depth - 1)))
-        .select(*columns, F.explode("_targets").alias("_chunk"))
-        .select(*columns, "_chunk", F.lit(None).cast("long").alias("_last_chunk"), F.lit(True).alias("_halo"))
+        tails.withColumn("_next", F.when(F.col("_r") == 1, F.lead("_bucket").over(w_tail)))
+        .withColumn("_following", following)
+        .withColumn("_at", F.explode(F.when(F.col("_next").isNotNull(), F.concat(before, behind)).otherwise(before)))
+        .select(*columns, F.col("_at.bucket").alias("_bucket"), F.col("_at.place").alias("_place"))
     )
 
-    main = chunked.select(*columns, "_chunk", "_last_chunk", F.lit(False).alias("_halo"))
-    w = Window.partitionBy(*keys, "_chunk").orderBy(*spec.order())
-    metrics = _metric_columns(w, spec.value, lags, sma_rows, ema_rows)
-    metrics["is_last"] = metrics["is_last"] & (F.col("_chunk") == F.col("_last_chunk"))
-    out = main.unionByName(halo).withColumns(metrics)
-    return out.where(~F.col("_halo")).drop("_chunk", "_last_chunk", "_halo")
+    w = Window.partitionBy(*keys, "_bucket").orderBy("_place", *spec.order())
+    placed = rows.withColumn("_place", F.lit(WITHIN)).unionByName(halo)
+    out = placed.withColumns(_metric_columns(w, spec.value, lags, sma_rows, ema_rows))
+    return out.where(F.col("_place") == WITHIN).drop("_bucket", "_place")
 
 
 def last_row_metrics(

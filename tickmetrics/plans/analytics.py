@@ -14,8 +14,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmetrics.functions.timeparse import parse_poll_time
 from tickmetrics.operators import lookback as lb
-from tickmetrics.operators import quality, ranking
+from tickmetrics.operators import market, quality, ranking
 from tickmetrics.operators.series import last_row_metrics, with_series_metrics
 from tickmetrics.plans.cycle import lookback_metrics
 from tickmetrics.schemas import METRIC_COLUMNS
@@ -171,6 +172,18 @@ def poll_gaps(spark: SparkSession, tables_dir: str, min_gap: str = "60 seconds")
     return quality.poll_gaps(_history(spark, tables_dir), min_gap)
 
 
+def price_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open, high, low and close per coin and minute, five minutes, hour and day."""
+    return market.price_candles(_history(spark, tables_dir))
+
+
+def market_dominance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly market capitalisation of all coins, and each coin's share of it."""
+    ticks = read_ticks(spark, tables_dir)
+    time = parse_poll_time("timestamp", ticks.schema["timestamp"].dataType).cast("timestamp_ntz")
+    return market.market_dominance(ticks.select(time.alias("timestamp"), "id", "market_cap"))
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL.
 
@@ -276,3 +289,24 @@ FROM (
 ) g
 WHERE epoch_us(next_time) - epoch_us("timestamp") >= 60000000
 """
+
+PRICE_CANDLES_SQL = f"""
+SELECT minutes, time_bucket(to_minutes(minutes), "timestamp", TIMESTAMP '1970-01-01') AS start, id,
+       arg_min(price, ("timestamp", price)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, ("timestamp", price)) AS close, count(*) AS n_ticks
+FROM ({TYPED_TICKS_SQL}) t, (VALUES (1), (5), (60), (1440)) w(minutes)
+WHERE "timestamp" IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
+GROUP BY ALL
+"""
+
+MARKET_DOMINANCE_SQL = f"""
+SELECT *, CASE WHEN total_cap <> 0 THEN CAST(market_cap AS DOUBLE) / CAST(total_cap AS DOUBLE) * 100 END AS share
+FROM (
+  SELECT hour, id, market_cap, CAST(sum(market_cap) OVER (PARTITION BY hour) AS DECIMAL(38, 0)) AS total_cap
+  FROM (
+    SELECT date_trunc('hour', "timestamp") AS hour, id, arg_max(market_cap, ("timestamp", market_cap)) AS market_cap
+    FROM ({TYPED_TICKS_SQL.replace("id, symbol,", "id, market_cap,")}) t
+    WHERE "timestamp" IS NOT NULL AND market_cap IS NOT NULL GROUP BY ALL
+  ) c
+) s
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickmetrics.operators import cycles
 from tickmetrics.operators.lookback import normalize_ticks, raw_lookback_prefilter
-from tickmetrics.plans.analytics import TYPED_TICKS_SQL, series_metrics_sql
+from tickmetrics.plans.analytics import TYPED_TICKS_SQL, percent_change_sql, series_metrics_sql
 from tickmetrics.schemas import METRIC_COLUMNS
 from tickmetrics.sources.tables import read_ticks
 
@@ -53,6 +53,11 @@ def cycle_snapshots(
     return cycles.cycles_between(rows, start, end)
 
 
+def board_follow_up(spark: SparkSession, tables_dir: str, lookback: str = LOOKBACK, interval: str = INTERVAL) -> DataFrame:
+    """Did board coins keep moving? Their price in the next cycle and an hour later."""
+    return cycles.board_follow_up(cycles.cycle_latest(_typed(spark, tables_dir), lookback, interval), interval)
+
+
 def cycle_leaderboards(
     spark: SparkSession, tables_dir: str, lookback: str = LOOKBACK, interval: str = INTERVAL, start=None, end=None
 ) -> DataFrame:
@@ -131,3 +136,16 @@ boards AS ({CYCLE_LEADERBOARDS_SQL})
 SELECT src.cycle_end, boards.board, boards.rank, boards.id, boards.symbol
 FROM src JOIN boards ON boards.cycle_end = src.source
 """
+
+BOARD_FOLLOW_UP_SQL = f"""
+WITH seen AS ({CYCLE_SNAPSHOTS_SQL}), boards AS ({CYCLE_LEADERBOARDS_SQL})
+SELECT *, {percent_change_sql("price_next", "price")} AS change_next,
+          {percent_change_sql("price_hour", "price")} AS change_hour
+FROM (
+  SELECT b.cycle_end, b.board, b.rank, b.id, s.price, n.price AS price_next, h.price AS price_hour
+  FROM boards b
+  LEFT JOIN seen s ON s.cycle_end = b.cycle_end AND s.id IS NOT DISTINCT FROM b.id
+  LEFT JOIN seen n ON n.cycle_end = b.cycle_end + INTERVAL 6 MINUTE AND n.id IS NOT DISTINCT FROM b.id
+  LEFT JOIN seen h ON h.cycle_end = b.cycle_end + INTERVAL 60 MINUTE AND h.id IS NOT DISTINCT FROM b.id
+) p
+"""
