@@ -28,7 +28,8 @@ def test_cycle_reads_four_columns_and_pushes_the_lookback(spark, sf001):
     text = _formatted(analytics.analytics_cycle(spark, sf001))
     assert "ReadSchema: struct<timestamp:string,id:string,symbol:string,price:double>" in text
     assert "GreaterThanOrEqual(timestamp,2026-03-02)" in text
-    assert _count(text, "Exchange") == 1
+    # One shuffle moves the ticks; the two others only the last rows of each bucket, cut before they move.
+    assert _count(text, "Exchange") == 3 and "WindowGroupLimit" in text
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
 
 

@@ -85,7 +85,7 @@ def cycle_metrics(
 ) -> DataFrame:
     """Every replayed cycle's per-tick metrics plus ``is_last``, keyed by ``cycle_end``."""
     tagged = assign_cycles(typed, lookback, interval)
-    return with_series_metrics(tagged, CYCLE_SPEC, **series_options)
+    return with_series_metrics(tagged, CYCLE_SPEC, **{"bucket": None, **series_options})
 
 
 def cycle_latest(

@@ -82,7 +82,7 @@ def with_series_metrics(
     lags: tuple[int, int] = (SHORT_LAG, LONG_LAG),
     sma_rows: int = SMA_ROWS,
     ema_rows: int = EMA_ROWS,
-    bucket: str = DEFAULT_BUCKET,
+    bucket: str | None = DEFAULT_BUCKET,
 ) -> DataFrame:
     """Add per-series metrics to every row of ``df``.
 
@@ -97,8 +97,13 @@ def with_series_metrics(
 
     ``bucket`` is the width of the time buckets that are computed apart; it
     changes how the work is dealt out, never the result. Rows without a time
-    come first in their series and share one bucket.
+    come first in their series and share one bucket. ``None`` is for series
+    that span minutes by their key, such as those of one cycle: each is one
+    window, with a single shuffle.
     """
+    if bucket is None:
+        w = Window.partitionBy(*spec.keys).orderBy(*spec.order())
+        return df.withColumns(_metric_columns(w, spec.value, lags, sma_rows, ema_rows))
     depth = max(max(lags), sma_rows - 1, ema_rows - 1)
     columns = df.columns
     keys = list(spec.keys)

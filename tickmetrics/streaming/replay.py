@@ -48,7 +48,7 @@ class CycleRefresher:
         self.output = output
         self.lookback = lookback
         self.interval = interval
-        self.series_options = series_options
+        self.series_options = {"bucket": None, **series_options}
         self.step = duration_micros(interval)
 
     def _cycle_no(self) -> F.Column:
