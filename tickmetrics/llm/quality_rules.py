@@ -3,12 +3,16 @@ outliers per language and source. Built-in Spark functions only.
 
 The second rule estimates each group's centre and covariance from the half of
 its documents that lie closest together (minimum covariance determinant), so
-junk does not widen the estimate it is judged by.
+junk does not widen the estimate it is judged by. Documents of small groups are
+judged by the estimate of their language, or else by that of all documents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations_with_replacement
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +30,10 @@ CORE_SHARE = 0.5
 STEPS = 3
 #: Squared Mahalanobis distance from which a document is rejected.
 CUTOFF = 60.0
-#: Groups with fewer documents have no estimate; their documents are judged by the fixed limits alone.
+#: Groups with fewer documents have no estimate of their own.
 LEAST_GROUP = 20
+#: What documents are pooled by. Each is judged by the first pool that has an estimate; the last always has one.
+POOLS = (("lang", "source"), ("lang",), ())
 WINDOW = 5
 
 
@@ -124,31 +130,54 @@ def _with_root(groups: DataFrame) -> DataFrame:
     return groups
 
 
+def _pooled(features: DataFrame) -> DataFrame:
+    """Every row once for each pool it counts in, with ``pool``, its place in ``POOLS``.
+
+    Languages are pooled only where a source in them is small, and all
+    documents only where such a language is small, too. ``lang`` and ``source``
+    are null where the pool spans them.
+    """
+    sources = features.groupBy("lang", "source").agg(F.count("*").alias("n"))
+    langs = sources.groupBy("lang").agg(F.sum("n").alias("n"), F.min("n").alias("least"))
+    langs = saved(langs.where(F.col("least") < LEAST_GROUP), "quality-languages")
+    small = F.col("n") < LEAST_GROUP
+    wanted = [F.lit(True), F.col("whole_lang").isNotNull(), F.lit(not langs.where(small).isEmpty())]
+    rows = _join_groups(features, langs.where(~small).select("lang", F.lit(True).alias("whole_lang")), ["lang"], "left")
+    pools = [
+        F.when(use, F.struct(F.lit(i).alias("pool"), *(F.when(F.lit(k in keys), F.col(k)).alias(k) for k in POOLS[0])))
+        for i, (use, keys) in enumerate(zip(wanted, POOLS))
+    ]
+    names = [name for name, _, _ in FEATURES]
+    return rows.select(F.explode(F.array_compact(F.array(*pools))).alias("_pool"), *names).select("_pool.*", *names)
+
+
 def group_estimates(features: DataFrame) -> DataFrame:
-    """Robust centre and covariance root of every ``(lang, source)`` group with enough documents.
+    """Robust centre and covariance root of every pool that documents are judged by.
 
     Starts from medians and interquartile ranges; each step keeps the closest
     ``CORE_SHARE`` of a group and estimates anew from them. Every step is a
     partial aggregate, so a group may hold any share of the rows.
     """
     names = [name for name, _, _ in FEATURES]
+    keys = ["pool", *POOLS[0]]
+    features = _pooled(features)
     quartiles = [F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, n in enumerate(names)]
-    start = features.groupBy("lang", "source").agg(F.count("*").alias("n"), *quartiles).where(F.col("n") >= LEAST_GROUP)
+    enough = (F.col("n") >= LEAST_GROUP) | (F.col("pool") == len(POOLS) - 1)
+    start = features.groupBy(*keys).agg(F.count("*").alias("n"), *quartiles).where(enough)
     spread = {f"c{i}{i}": F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(2)) for i in range(len(names))}
     cross = {f"c{i}{j}": F.lit(0.0) for i, j in combinations_with_replacement(range(len(names)), 2) if i != j}
     groups = start.withColumns({f"m{i}": F.col(f"q{i}")[1] for i in range(len(names))} | spread | cross)
-    groups = saved(_with_root(groups).select("lang", "source", *_estimate_columns()), "quality-groups")
+    groups = saved(_with_root(groups).select(*keys, *_estimate_columns()), "quality-groups")
     for _ in range(STEPS):
-        placed = _join_groups(features, groups).withColumn("d", _distance())
-        limit = placed.groupBy("lang", "source").agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("limit"))
-        core = _join_groups(placed.select("lang", "source", "d", *names), limit).where("d <= limit")
+        placed = _join_groups(features, groups, keys).withColumn("d", _distance())
+        limit = placed.groupBy(*keys).agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("limit"))
+        core = _join_groups(placed.select(*keys, "d", *names), limit, keys).where("d <= limit")
         pairs = list(combinations_with_replacement(range(len(names)), 2))
         # The core is a truncated sample; its covariance is widened to that of a whole normal one.
         moments = [F.avg(n).alias(f"m{i}") for i, n in enumerate(names)]
         moments += [(F.covar_pop(names[i], names[j]) * 2.0).alias(f"c{i}{j}") for i, j in pairs]
         groups = saved(
-            _with_root(core.groupBy("lang", "source").agg(*moments)).select("lang", "source", *_estimate_columns()),
-            "quality-groups",
+            _with_root(core.groupBy(*keys).agg(*moments)).select(*keys, *_estimate_columns()), "quality-groups"
         )
     return groups
 
@@ -158,11 +187,20 @@ def _estimate_columns() -> list[str]:
     return [f"m{i}" for i in p] + [f"l{i}{j}" for i in p for j in range(i + 1)]
 
 
-def _join_groups(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
-    """Add each row's group columns; null languages and sources are groups too."""
-    named = groups.withColumnsRenamed({"lang": "_lang", "source": "_source"})
-    on = rows["lang"].eqNullSafe(named["_lang"]) & rows["source"].eqNullSafe(named["_source"])
-    return rows.join(named, on, how).drop("_lang", "_source")
+def _join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Add the columns of each row's group; null languages and sources are groups too."""
+    named = groups.withColumnsRenamed({k: f"_{k}" for k in keys})
+    on = reduce(and_, (rows[k].eqNullSafe(named[f"_{k}"]) for k in keys), F.lit(True))
+    return rows.join(named, on, how).drop(*(f"_{k}" for k in keys))
+
+
+def _with_distance(features: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add each row's ``distance`` from the first of its pools that has an estimate."""
+    for i, keys in enumerate(POOLS):
+        estimate = F.struct(*_estimate_columns()).alias(f"_estimate{i}")
+        features = _join_groups(features, groups.where(F.col("pool") == i).select(*keys, estimate), keys, "left")
+    first = F.coalesce(*(F.col(f"_estimate{i}") for i in range(len(POOLS))))
+    return features.withColumn("_first", first).withColumn("distance", _distance("_first.m", "_first.l"))
 
 
 def _base_failed() -> Column:
@@ -182,12 +220,13 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id, text, lang, source``; other columns are ignored.
     ``base_failed``: fewer than 10 words, or over a fifth of the words inside
     repeated 5-word windows; null and empty texts fail. ``kept`` is false for
-    those and for outliers of their language and source. Repeated rows are
+    those and for outliers of their language and source, or of their language
+    or all documents where fewer than ``LEAST_GROUP`` are alike. Repeated rows are
     judged alike; an empty table gives an empty result.
     """
     features = saved(_counted(docs), "quality").withColumns(_features())
     groups = group_estimates(features.where("not base_failed"))
-    judged = _join_groups(features, groups, "left").withColumn("distance", _distance())
+    judged = _with_distance(features, groups)
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= CUTOFF, F.lit(True))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
@@ -203,8 +242,8 @@ def good_documents(docs: DataFrame) -> DataFrame:
     """
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
     features = saved(_counted(docs, row), "quality").where("not base_failed").withColumns(_features())
-    judged = _join_groups(features, group_estimates(features), "left")
-    return judged.where(F.coalesce(_distance() <= CUTOFF, F.lit(True))).select("row.*")
+    judged = _with_distance(features, group_estimates(features))
+    return judged.where(F.coalesce(F.col("distance") <= CUTOFF, F.lit(True))).select("row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
