@@ -22,6 +22,15 @@ KEEP_SCORE = 0.7
 
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _LOCAL = "[A-Za-z0-9._%+-]"
+#: Characters of a bank account number, by country. Those of other countries may have any length from 15 to 34.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+_ACCOUNT = "|".join(f"(?:{codes}).{{{n - 2}}}" for n, codes in ACCOUNT_LENGTHS.items())
+_ACCOUNT = f"^(?:{_ACCOUNT}|(?!{'|'.join(ACCOUNT_LENGTHS.values())}).{{15,34}})$"
 
 
 @dataclass(frozen=True)
@@ -31,6 +40,8 @@ class Kind:
     ``pattern`` proposes spans; ``needs`` is a cheap test that a text without
     any such span mostly fails. ``score`` is what a confirmed span starts from;
     ``context`` words nearby add to it. ``always`` keeps every confirmed span.
+    With ``ahead``, the pattern matches only a span's first character and its
+    group 1 holds the proposal, so that a false one hides none that begins in it.
     Possessive quantifiers and the test for the start of a run change no match;
     they keep long runs linear.
     """
@@ -41,6 +52,7 @@ class Kind:
     score: float
     context: str
     always: bool = True
+    ahead: bool = False
 
 
 KINDS = (
@@ -49,8 +61,8 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "[0-9]", 0.8, "card|visa|credit|pay"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", 0.8, "phone|call|tel|mobile|fax"),
     Kind(
-        "iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", 0.9,
-        "iban|account|bank|transfer",
+        "iban", r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])))[A-Z]", "[A-Z]{2}[0-9]{2}",
+        0.9, "iban|account|bank|transfer", ahead=True,
     ),
     Kind(
         "id_number", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "[0-9]-[0-9]", 0.5,
@@ -84,6 +96,19 @@ def mod97_ok(account: Column) -> Column:
     return F.aggregate(F.split(moved, ""), F.lit(0), lambda rest, c: F.when(c == "", rest).otherwise(step(rest, c))) == 1
 
 
+def account_in(found: Column) -> Column:
+    """The valid account number that ``found`` begins with, or null; capitals and digits may follow it after a space."""
+
+    def valid(start: Column) -> Column:
+        account = F.replace(start, F.lit(" "))
+        return F.when(account.rlike(_ACCOUNT), let(account, mod97_ok)).otherwise(False)
+
+    def starts(parts: Column) -> Column:
+        return F.transform(parts, lambda _, i: F.array_join(F.slice(parts, 1, i + 1), " "))
+
+    return F.try_element_at(F.filter(let(F.split(found, " "), starts), valid), F.lit(-1))
+
+
 def confirmed(kind: str, found: Column) -> Column:
     """Whether the matched string is what its pattern took it for."""
     digits = F.regexp_replace(found, "[^0-9]", "")
@@ -93,9 +118,7 @@ def confirmed(kind: str, found: Column) -> Column:
         return F.when(F.length(digits).between(14, 19), let(digits, luhn_ok)).otherwise(False)
     if kind == "phone":
         return F.length(digits).between(10, 15)
-    if kind == "iban":
-        return F.when(F.length(found) >= 15, let(F.replace(found, F.lit(" ")), mod97_ok)).otherwise(False)
-    return F.lit(True)
+    return found.isNotNull()
 
 
 def spans_of(text: Column, kind: Kind) -> Column:
@@ -104,12 +127,18 @@ def spans_of(text: Column, kind: Kind) -> Column:
 
     def located(matches: Column) -> Column:
         gaps = F.transform(F.slice(F.split(text, kind.pattern, -1), 1, F.size(matches)), F.length)
-        steps = F.transform(F.arrays_zip(gaps.alias("gap"), matches.alias("found")), lambda z: z["gap"] + F.length(z["found"]))
+        steps = F.transform(
+            F.arrays_zip(gaps.alias("gap"), matches.alias("found")),
+            lambda z: z["gap"] + (F.lit(1) if kind.ahead else F.length(z["found"])),
+        )
         return let(
             sums_before(steps),
             lambda before: F.transform(
                 F.arrays_zip(matches.alias("found"), gaps.alias("gap"), before.alias("before")),
-                lambda z: F.struct(z["found"].alias("found"), (z["before"] + z["gap"]).alias("start")),
+                lambda z: F.struct(
+                    (account_in(z["found"]) if kind.name == "iban" else z["found"]).alias("found"),
+                    (z["before"] + z["gap"]).alias("start"),
+                ),
             ),
         )
 
@@ -127,7 +156,7 @@ def spans_of(text: Column, kind: Kind) -> Column:
             F.least(F.lit(1.0), F.lit(kind.score) + near).alias("score"),
         )
 
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(int(kind.ahead)))
     found = F.filter(let(matches, located), lambda m: confirmed(kind.name, m["found"]))
     spans = F.transform(found, scored)
     if not kind.always:
@@ -155,7 +184,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Email addresses, IPv4 addresses, payment cards (14 to 19 digits that pass
     Luhn) and phone numbers in international form are always kept. Bank
-    accounts need a valid mod-97 checksum, and numbers shaped like national ids
+    accounts need their country's length and a valid mod-97 checksum, and numbers shaped like national ids
     need a word nearby that says so. Spans of different kinds may overlap.
     Offsets count characters. Null and empty texts have no spans; all rows and
     other columns stay (``spans`` itself is replaced).
