@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickmetrics.llm.decontamination import find_leaks
 from tickmetrics.llm.jaccard_join import near_duplicates
@@ -21,21 +22,32 @@ from tickmetrics.llm.tables import saved
 from tickmetrics.sources.tables import read_table
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number ``_row``, since ids may be null or repeated; saved, so that the numbers stay."""
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the fixed limits and are no outliers of their language and source."""
     return good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-equal texts."""
-    firsts = near_duplicates(docs, k=5, percent=80).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi")
+    """The document with the smallest id of every group of near-equal texts; one row of those that share it."""
+    docs = numbered(docs)
+    groups = near_duplicates(docs.select(F.col("_row").alias("doc_id"), "text"), k=5, percent=80)
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(docs.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    firsts = groups.groupBy("component_id").agg(first.alias("_row"))
+    return docs.join(firsts, "_row", "left_semi").drop("_row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the ``benchmark`` table."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(saved(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti")
+    docs = numbered(docs)
+    leaks = find_leaks(docs.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    leaks = saved(leaks.select(F.col("doc_id").alias("_row")).distinct(), "leaks")
+    return docs.join(leaks, "_row", "left_anti").drop("_row")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
