@@ -1,12 +1,13 @@
 """Tokenizer files in tasks: loading them once per worker and remembering frequent words.
 
 Texts repeat their words far more often than tokenizers can remember, so each
-worker keeps the result of every word piece it has met, up to a fixed number.
+worker keeps the results of the word pieces it met last, up to a fixed size.
 """
 
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
@@ -15,8 +16,8 @@ from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-#: Word pieces that a worker remembers.
-REMEMBERED = 1_200_000
+#: Bytes that a worker spends on remembered word pieces, and what a piece takes beside its own two values.
+MEMORY_BYTES, ENTRY_BYTES = 64 << 20, 100
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> str:
@@ -36,19 +37,29 @@ def load_tokenizer(name: str) -> Tokenizer:
 
 
 class PieceMemory:
-    """What ``measure(piece, encoding)`` gives for each piece, remembered over calls."""
+    """What ``measure(piece, encoding)`` gives for each piece, remembered over calls.
+
+    Pieces are kept in two halves. When the younger one is full, it becomes the
+    older one, whose pieces are lost unless they were met again meanwhile.
+    """
 
     def __init__(self, tokenizer: Tokenizer, measure: Callable):
-        self.tokenizer, self.measure, self.known = tokenizer, measure, {}
+        self.tokenizer, self.measure = tokenizer, measure
+        self.known, self.older, self.size = {}, {}, 0
+
+    def _add(self, found: dict) -> None:
+        self.known.update(found)
+        self.size += sum(ENTRY_BYTES + sys.getsizeof(p) + sys.getsizeof(v) for p, v in found.items())
 
     def look_up(self, texts: list[list[bytes]]) -> dict:
         """A mapping that holds every piece of ``texts``."""
-        new = list(set(chain.from_iterable(texts)).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = list(set(chain.from_iterable(texts)))
+        if self.size > MEMORY_BYTES // 2:
+            self.known, self.older, self.size = {}, self.known, 0
+        new = set(chain.from_iterable(texts)).difference(self.known)
+        self._add({p: self.older[p] for p in new if p in self.older})
+        new = list(new.difference(self.known))
         for i in range(0, len(new), 10_000):
             some = new[i : i + 10_000]
             found = self.tokenizer.encode_batch_fast([p.decode() for p in some], add_special_tokens=False)
-            self.known.update(zip(some, map(self.measure, some, found)))
+            self._add(dict(zip(some, map(self.measure, some, found))))
         return self.known
