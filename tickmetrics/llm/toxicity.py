@@ -35,6 +35,8 @@ MODELS = 4
 MOST_CONFIRMED, MOST_UNLABELLED = 5_000, 10_000
 #: Features with a weight in each model, and the confirmed texts that one must be in.
 MOST_FEATURES, LEAST_TEXTS = 4096, 5
+#: Standard errors by which a feature's share among confirmed texts must stand out.
+LEAST_EXCESS = 2
 STEPS, RATE, SHRINK = 300, 0.05, 1e-4
 #: Bytes of text read together.
 BLOCK = 1 << 18
@@ -129,7 +131,7 @@ def fit(confirmed: list[np.ndarray], unlabelled: list[np.ndarray], prior: float)
     spread = np.sqrt(np.maximum(share_u * (1 - share_u), 1 / n_u) / n_p)
     excess = np.where(in_p >= LEAST_TEXTS, np.abs(share_p - share_u) / spread, 0)
     chosen = np.argsort(-excess, kind="stable")[:MOST_FEATURES]
-    chosen = chosen[excess[chosen] > 0]
+    chosen = chosen[excess[chosen] > LEAST_EXCESS]
     column = np.full(size, -1)
     column[chosen] = np.arange(len(chosen))
 
@@ -141,7 +143,7 @@ def fit(confirmed: list[np.ndarray], unlabelled: list[np.ndarray], prior: float)
     (row_p, col_p), (row_u, col_u) = matrix(confirmed), matrix(unlabelled)
     weights = np.zeros(len(chosen) + 1)  # the last one is the bias
     weights[-1] = np.log(prior / (1 - prior))
-    mean, square = np.zeros_like(weights), np.zeros_like(weights)
+    mean, square, late = np.zeros_like(weights), np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, STEPS + 1):
         z_p = np.bincount(row_p, weights[col_p], n_p) + weights[-1]
         z_u = np.bincount(row_u, weights[col_u], n_u) + weights[-1]
@@ -156,7 +158,9 @@ def fit(confirmed: list[np.ndarray], unlabelled: list[np.ndarray], prior: float)
         slope[-1] = slope_p.sum() + slope_u.sum()
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return chosen, weights[:-1], float(weights[-1])
+        if step > STEPS // 2:  # the mean of the later steps lies nearer to the least risk than the last one
+            late += weights / (STEPS - STEPS // 2)
+    return chosen, late[:-1], float(late[-1])
 
 
 def held_out(doc_id: Column) -> Column:
@@ -185,7 +189,6 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float] | None
     # The sample bounds how many ids there are to send to the scan.
     ids = F.broadcast(_about(known.where("toxic = 1"), MOST_CONFIRMED, n_toxic, "doc_id").select("doc_id"))
     free = docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text")
-    models = F.explode(F.sequence(F.lit(0), F.lit(MODELS - 1)))
     confirmed = free.join(ids, "doc_id", "left_semi").select("text", F.lit(True).alias("confirmed"), F.lit(-1).alias("model"))
     unlabelled = _about(free, MODELS * MOST_UNLABELLED, free.count(), "doc_id", "text")
     part = F.pmod(F.xxhash64("text", "doc_id"), F.lit(MODELS)).cast("int")
@@ -201,7 +204,9 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float] | None
                 yield pa.record_batch([pa.array(features, pa.binary()), *batch.columns[1:]], names=["features", "confirmed", "model"])
 
     rows = sample.mapInArrow(read, "features binary, confirmed boolean, model int")
-    rows = rows.where("not confirmed").union(rows.where("confirmed").select("features", "confirmed", models))
+    everywhere = F.sequence(F.lit(0), F.lit(MODELS - 1))
+    models = F.explode(F.when(F.col("confirmed"), everywhere).otherwise(F.array("model")))
+    rows = rows.select("features", "confirmed", models.alias("model"))
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
         texts = [np.frombuffer(f, np.int32) for f in rows["features"]]
