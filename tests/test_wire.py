@@ -249,3 +249,20 @@ def test_only_complete_json_is_accepted_and_no_envelope_lacks_data(spark):
     landed = landed.withColumn("fetched_at", F.lit("2026-03-02 00:00:00").cast("timestamp_ntz"))
     assert {r.fetch_id for r in responses.validate_responses(landed).collect()} == {4, 5}
     assert all(len(json.loads(bytes(r.value))["data"]) == 1 for r in responses.publish_records(landed).collect())
+
+
+def test_quoted_numbers_and_strings_that_read_like_objects_give_nulls(spark):
+    # Made up for the test: values in quotes that a lenient parser would take for numbers or coins.
+    coins = ('[{"id": "NaN", "current_price": "NaN", "high_24h" : "-Infinity", "low_24h": NaN, "total_volume": "+INF"}, '
+             '"{\\"id\\":\\"a\\"}", 5, {"id": "b", "market_cap": 7.0, "current_price": 2}, null]')
+    want = [("NaN", None, None), (None, None, None), (None, None, None), ("b", 2.0, None), (None, None, None)]
+    value = '{"timestamp": "t", "data": %s}' % coins
+    ticks = messages.parse_flatten(spark.createDataFrame([(bytearray(value.encode()),)], "value binary")).collect()
+    assert [(r.id, r.price, r.market_cap) for r in ticks] == want
+    assert ticks[0].high_24h is None and ticks[0].total_volume is None and ticks[0].low_24h != ticks[0].low_24h
+    body = spark.createDataFrame([(1, None, 200, coins)], "fetch_id long, fetched_at timestamp_ntz, status int, body string")
+    kept = sorted(responses.whitelist_fields(body).collect(), key=lambda r: r.pos)
+    assert [(r.id, r.current_price, r.market_cap) for r in kept] == want
+    only_objects = '[{"id": "x", "current_price": "Infinity"}]'
+    body = spark.createDataFrame([(1, None, 200, only_objects)], body.schema)
+    assert [(r.id, r.current_price) for r in responses.whitelist_fields(body).collect()] == [("x", None)]

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickmetrics.schemas import COIN, COIN_FIELDS, ENVELOPE
 
@@ -24,25 +25,54 @@ def decode_value(value: Column | str) -> Column:
     return F.try_validate_utf8(_col(value).cast("string"))
 
 
+def _without_nan(text: Column) -> Column:
+    """``text`` with bare ``NaN`` numbers as 0, for parsers that refuse them."""
+    return F.when(text.contains("NaN"), F.regexp_replace(text, r":\s*NaN\b", ":0")).otherwise(text)
+
+
 def complete_json(text: Column) -> Column:
     """True for text that is one JSON value with nothing after it.
 
-    The value must stand as an array's only element and as an object's only
-    member, which text after it can't do both. A bare ``NaN`` counts as a
-    number; strings in single quotes don't count as JSON.
+    With one more element behind it, the text must make an array of exactly two,
+    which text after the value can't do. A bare ``NaN`` counts as a number;
+    strings in single quotes don't count as JSON.
     """
-    plain = F.regexp_replace(text, r":\s*NaN\b", ":0")
-    alone = (F.json_array_length(F.concat(F.lit("["), plain, F.lit("]"))) == 1) & (
-        F.size(F.json_object_keys(F.concat(F.lit('{"v":'), plain, F.lit("}")))) == 1
-    )
+    alone = F.json_array_length(F.concat(F.lit("["), _without_nan(text), F.lit(",0]"))) == 2
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
     quoted = F.from_json(wrapped, "array<string>", {"allowSingleQuotes": "false"})
     return F.coalesce(alone & (~text.contains("'") | quoted.isNotNull()), F.lit(False))
 
 
-def _coins(elements: Column) -> Column:
-    """Coins of an array's elements, one by one, so that one that is no object loses nothing but itself."""
-    return F.transform(elements, lambda e: F.from_json(e, COIN))
+def _opens_with(text: Column, bracket: str) -> Column:
+    """Whether the first character that is no JSON whitespace is ``bracket``; trimming would read the whole text."""
+    return text.rlike(rf"^[{JSON_WHITESPACE}]*\{bracket}")
+
+
+def _numbers_only(text: Column) -> Column:
+    """``text`` with null for every string in a number field.
+
+    The parser does that itself, but takes ``"NaN"`` and ``"Infinity"`` in quotes
+    for numbers. Only texts that hold such a string are changed.
+    """
+    fields = "|".join(f.name for f in COIN.fields if isinstance(f.dataType, T.DoubleType))
+    odd = text.contains('NaN"') | text.contains('INF"') | text.contains('Infinity"')
+    return F.when(odd, F.regexp_replace(text, rf'("(?:{fields})"\s*:\s*)"[^"]*"', "$1null")).otherwise(text)
+
+
+def _coins(elements: Column, values: Column) -> Column:
+    """Coins of an array's elements, one by one, so that one that is no object loses nothing but itself.
+
+    ``elements`` holds their texts and ``values`` their JSON values, which tell
+    an object from a string that reads like one. Without values (a key stands
+    twice in an object) every text is tried.
+    """
+    is_object = F.transform(values, lambda v: F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)))
+    checked = F.zip_with(elements, is_object, lambda e, known: F.from_json(F.when(known, e), COIN))
+    return F.when(values.isNull(), F.transform(elements, lambda e: F.from_json(e, COIN))).otherwise(checked)
+
+
+def _variants(text: Column, path: str) -> Column:
+    return F.try_variant_get(F.try_parse_json(_without_nan(text)), path, "array<variant>")
 
 
 def envelope_from_json(text: Column | str) -> Column:
@@ -50,25 +80,29 @@ def envelope_from_json(text: Column | str) -> Column:
 
     Malformed text gives NULL rather than an error, and so does text with
     anything after the closing brace. Within a coin a mistyped field becomes
-    NULL and its siblings survive: a string price, a fractional or
-    out-of-range ``market_cap`` (7.5 and 7.0 alike). JSON numbers in text
-    fields keep their decimal text, and a bare ``NaN`` price is kept. An
+    NULL and its siblings survive: a string price (``"NaN"`` included), a
+    fractional or out-of-range ``market_cap`` (7.5 and 7.0 alike). JSON numbers
+    in text fields keep their decimal text, and a bare ``NaN`` price is kept. An
     element that is no object becomes a coin of NULLs.
     """
-    t = F.btrim(_col(text), F.lit(JSON_WHITESPACE))
-    loose = F.from_json(t, "timestamp string, data array<string>")
-    by_element = F.struct(loose["timestamp"].alias("timestamp"), _coins(loose["data"]).alias("data"))
+    t = _col(text)
+    typed = _numbers_only(t)
+    loose = F.from_json(typed, "timestamp string, data array<string>")
+    coins = _coins(loose["data"], _variants(t, "$.data"))
+    by_element = F.struct(loose["timestamp"].alias("timestamp"), coins.alias("data"))
     # An array around the parsed value lets it be read twice and parsed once.
     parsed = F.transform(
-        F.array(F.from_json(t, ENVELOPE)), lambda e: F.when(e["data"].isNotNull(), e).otherwise(by_element)
+        F.array(F.from_json(typed, ENVELOPE)), lambda e: F.when(e["data"].isNotNull(), e).otherwise(by_element)
     )[0]
-    return F.when(t.endswith("}") & complete_json(t), parsed)
+    return F.when(_opens_with(t, "{") & complete_json(t), parsed)
 
 
 def coins_from_json(text: Column | str) -> Column:
-    """Parse an API body (a JSON array of coins) into an array of coin structs."""
+    """Parse an API body (a JSON array of coins) into an array of coin structs, by the rules of ``envelope_from_json``."""
     t = _col(text)
-    return F.coalesce(F.from_json(t, "array<" + COIN.simpleString() + ">"), _coins(F.from_json(t, "array<string>")))
+    typed = _numbers_only(t)
+    by_element = _coins(F.from_json(typed, "array<string>"), _variants(t, "$"))
+    return F.coalesce(F.from_json(typed, "array<" + COIN.simpleString() + ">"), by_element)
 
 
 def trim_body(body: Column | str) -> Column:
@@ -80,9 +114,9 @@ def accepted_response(status: Column | str, body: Column | str) -> Column:
     """True for an answer a poll accepts: a 2xx or unrecorded status and a body
     that is one complete JSON array (an empty one included)."""
     s = _col(status)
-    text = trim_body(body)
+    text = _col(body)
     status_ok = s.isNull() | s.between(200, 299)
-    is_array = F.json_array_length(text).isNotNull() & text.endswith("]") & complete_json(text)
+    is_array = _opens_with(text, "[") & complete_json(text)
     return status_ok & F.coalesce(is_array, F.lit(False))
 
 
@@ -113,7 +147,7 @@ def published_coin(coin: Column) -> Column:
 
 def body_elements(body: Column | str) -> Column:
     """The elements of a JSON-array body as ``array<variant>``; NULL otherwise."""
-    return F.try_variant_get(F.try_parse_json(trim_body(body)), "$", "array<variant>")
+    return F.try_variant_get(F.try_parse_json(_col(body)), "$", "array<variant>")
 
 
 def encode_envelope(timestamp: Column, data: Column) -> Column:

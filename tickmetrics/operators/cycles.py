@@ -47,9 +47,8 @@ def assign_cycles(
     t = epoch_micros("timestamp")
     first = floor_div(t - F.lit(look), step) + F.lit(1)
     last = floor_div(t, step)
-    # With a lookback shorter than the interval, some ticks lie between two cycles.
-    seen = typed.where(F.col("timestamp").isNotNull() & (first <= last))
-    tagged = seen.withColumn("_k", F.explode(F.when(first <= last, F.sequence(first, F.greatest(first, last)))))
+    # With a lookback shorter than the interval, some ticks lie between two cycles; they explode to nothing.
+    tagged = typed.withColumn("_k", F.explode(F.when(first <= last, F.sequence(first, F.greatest(first, last)))))
     return tagged.withColumn("cycle_end", from_epoch_micros(F.col("_k") * F.lit(step) + F.lit(look))).drop("_k")
 
 
