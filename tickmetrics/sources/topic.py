@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tickmetrics.schemas import TOPIC_RECORD
 
@@ -28,6 +29,24 @@ def stream_glob(path: str) -> str:
     return f"{head}/[{last[0]}]{last[1:]}" if head else f"[{last[0]}]{last[1:]}"
 
 
+def file_stream(
+    spark: SparkSession,
+    schema: T.StructType,
+    path: str,
+    max_files_per_trigger: int | None = None,
+    fail_on_data_loss: bool = False,
+) -> DataFrame:
+    """Parquet files that land in a folder as a stream, oldest first.
+
+    As with a topic whose old offsets expire, files that were deleted before
+    their turn are passed over, unless ``fail_on_data_loss``.
+    """
+    reader = spark.readStream.schema(schema).option("ignoreMissingFiles", str(not fail_on_data_loss).lower())
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(stream_glob(path))
+
+
 def kafka_read_options(
     servers: str,
     topic: str = DEFAULT_TOPIC,
@@ -55,17 +74,16 @@ def read_topic_stream(
     topic: str = DEFAULT_TOPIC,
     folder: str | None = None,
     max_files_per_trigger: int | None = None,
+    fail_on_data_loss: bool = False,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Streaming DataFrame of topic records (Kafka, or a folder of records)."""
     if servers:
-        return spark.readStream.format("kafka").options(**kafka_read_options(servers, topic, extra=options)).load()
+        known = kafka_read_options(servers, topic, fail_on_data_loss=fail_on_data_loss, extra=options)
+        return spark.readStream.format("kafka").options(**known).load()
     if folder is None:
         raise ValueError("give Kafka bootstrap servers or a folder of topic records")
-    reader = spark.readStream.schema(TOPIC_RECORD)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_glob(folder))
+    return file_stream(spark, TOPIC_RECORD, folder, max_files_per_trigger, fail_on_data_loss)
 
 
 def write_topic(records: DataFrame, *, servers: str | None = None, topic: str = DEFAULT_TOPIC,

@@ -13,17 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickmetrics.operators.responses import publish_records
 from tickmetrics.schemas import RESPONSE
-from tickmetrics.sources.topic import DEFAULT_TOPIC, stream_glob
+from tickmetrics.sources.topic import DEFAULT_TOPIC, file_stream
 
 DEFAULT_TRIGGER = "30 seconds"
 
 
 def read_response_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed responses as a stream of files (or one landed file)."""
-    reader = spark.readStream.schema(RESPONSE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_glob(folder))
+    return file_stream(spark, RESPONSE, folder, max_files_per_trigger)
 
 
 def start_publish(

@@ -1,18 +1,10 @@
 """Keeping replayed cycle metrics current while ticks arrive as a stream.
 
-Row-frame windows cannot run on a streaming DataFrame, and a late tick
-changes the metrics of every row after it in its cycle. So each micro-batch:
-
-1. tags its ticks with their cycles and adds them to a tick store
-   partitioned by cycle number and batch id (a retried batch overwrites its
-   own folders, so a retry never doubles rows);
-2. recomputes the metrics of exactly the cycles the batch touched, from all
-   stored ticks of those cycles (partition pruning reads nothing else);
-3. replaces those cycles' partitions of the output table (dynamic partition
-   overwrite), leaving every other cycle as it was.
-
-Each step is idempotent per batch, so a retried or restarted batch gives the
-same table, and once all ticks are in, the table equals the batch replay.
+Row-frame windows cannot run on a streaming DataFrame, and a late tick changes
+the metrics of every row after it in its cycle. So the cycles are the slots of
+a ``SlotRefresher``: each micro-batch computes the cycles it touches anew and
+leaves the others as they are. Once all ticks are in, the table equals the
+batch replay.
 """
 
 from __future__ import annotations
@@ -26,51 +18,31 @@ from tickmetrics.operators.cycles import CYCLE_SPEC, DEFAULT_INTERVAL, assign_cy
 from tickmetrics.operators.lookback import DEFAULT_LOOKBACK, normalize_ticks
 from tickmetrics.operators.series import with_series_metrics
 from tickmetrics.schemas import TICK
-from tickmetrics.sources.topic import stream_glob
-
-DEFAULT_TRIGGER = "30 seconds"
+from tickmetrics.sources.topic import file_stream
+from tickmetrics.streaming.slots import DEFAULT_TRIGGER, MOST_PIECES, SlotRefresher, start_refresh
 
 
 def read_tick_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw tick files as a stream (or one landed file)."""
-    reader = spark.readStream.schema(TICK)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_glob(folder))
-
-
-class CycleRefresher:
-    """The per-batch work of the streaming replay (see module doc)."""
-
-    def __init__(self, store: str, output: str, lookback: str = DEFAULT_LOOKBACK,
-                 interval: str = DEFAULT_INTERVAL, **series_options):
-        self.store = store
-        self.output = output
-        self.lookback = lookback
-        self.interval = interval
-        self.series_options = {"bucket": None, **series_options}
-        self.step = duration_micros(interval)
-
-    def _cycle_no(self) -> F.Column:
-        return floor_div(epoch_micros("cycle_end") - F.lit(duration_micros(self.lookback)), self.step)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tagged = assign_cycles(normalize_ticks(batch), self.lookback, self.interval)
-        tagged = tagged.withColumn("cycle", self._cycle_no()).withColumn("batch", F.lit(batch_id))
-        # Store layout cycle=<n>/batch=<id>: a retried batch overwrites its own
-        # folders, and a recompute lists only the folders of touched cycles.
-        (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("cycle", "batch").parquet(self.store))
-        touched = [r["cycle"] for r in tagged.select("cycle").distinct().collect()]
-        if not touched:
-            return
-        folders = [f"{self.store}/cycle={n}" for n in touched]
-        stored = spark.read.option("basePath", self.store).parquet(*folders).drop("batch")
-        metrics = with_series_metrics(stored, CYCLE_SPEC, **self.series_options)
-        rows = cycle_replay(metrics).withColumn("cycle", self._cycle_no())
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("cycle").parquet(self.output))
+    return file_stream(spark, TICK, folder, max_files_per_trigger)
+
+
+class CycleRefresher(SlotRefresher):
+    """The per-batch work of the streaming replay, with one slot per cycle."""
+
+    def __init__(self, store: str, output: str, lookback: str = DEFAULT_LOOKBACK, interval: str = DEFAULT_INTERVAL,
+                 most_pieces: int = MOST_PIECES, **series_options):
+        options = {"bucket": None, **series_options}
+        number = floor_div(epoch_micros("cycle_end") - F.lit(duration_micros(lookback)), duration_micros(interval))
+
+        def place(batch: DataFrame) -> DataFrame:
+            return assign_cycles(normalize_ticks(batch), lookback, interval).withColumn("slot", number)
+
+        def compute(stored: DataFrame) -> DataFrame:
+            metrics = with_series_metrics(stored.drop("slot"), CYCLE_SPEC, **options)
+            return cycle_replay(metrics).withColumn("slot", number)
+
+        super().__init__(store, output, place, compute, most_pieces)
 
 
 def start_cycle_replay(
@@ -87,14 +59,9 @@ def start_cycle_replay(
 ) -> StreamingQuery:
     """Start keeping ``output`` equal to the cycle replay of all ticks so far."""
     refresher = CycleRefresher(store, output, lookback, interval, **series_options)
-    writer = ticks.writeStream.foreachBatch(refresher).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return start_refresh(ticks, refresher, checkpoint, processing_time=processing_time, available_now=available_now)
 
 
 def read_cycle_table(spark: SparkSession, output: str) -> DataFrame:
     """The replayed metrics the stream keeps, without its partition column."""
-    return spark.read.parquet(output).drop("cycle")
+    return spark.read.parquet(output).drop("slot")
