@@ -14,6 +14,7 @@ from tickmetrics.schemas import COIN, COIN_FIELDS, ENVELOPE
 
 # Whitespace JSON allows around a document: space, tab, line feed, carriage return.
 JSON_WHITESPACE = " \t\n\r"
+_NUMBER_FIELDS = "|".join(f.name for f in COIN.fields if isinstance(f.dataType, T.DoubleType))
 
 
 def _col(c: Column | str) -> Column:
@@ -25,19 +26,20 @@ def decode_value(value: Column | str) -> Column:
     return F.try_validate_utf8(_col(value).cast("string"))
 
 
-def _without_nan(text: Column) -> Column:
-    """``text`` with bare ``NaN`` numbers as 0, for parsers that refuse them."""
-    return F.when(text.contains("NaN"), F.regexp_replace(text, r":\s*NaN\b", ":0")).otherwise(text)
+def _finite(text: Column) -> Column:
+    """``text`` with bare ``NaN`` and ``Infinity`` as 0, for parsers that refuse them."""
+    odd = text.contains("NaN") | text.contains("Infinity")
+    return F.when(odd, F.regexp_replace(text, r":\s*-?(NaN|Infinity)\b", ":0")).otherwise(text)
 
 
 def complete_json(text: Column) -> Column:
     """True for text that is one JSON value with nothing after it.
 
     With one more element behind it, the text must make an array of exactly two,
-    which text after the value can't do. A bare ``NaN`` counts as a number;
-    strings in single quotes don't count as JSON.
+    which text after the value can't do. A bare ``NaN`` or ``Infinity`` counts as
+    a number; strings in single quotes don't count as JSON.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), _without_nan(text), F.lit(",0]"))) == 2
+    alone = F.json_array_length(F.concat(F.lit("["), _finite(text), F.lit(",0]"))) == 2
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
     quoted = F.from_json(wrapped, "array<string>", {"allowSingleQuotes": "false"})
     return F.coalesce(alone & (~text.contains("'") | quoted.isNotNull()), F.lit(False))
@@ -54,9 +56,8 @@ def _numbers_only(text: Column) -> Column:
     The parser does that itself, but takes ``"NaN"`` and ``"Infinity"`` in quotes
     for numbers. Only texts that hold such a string are changed.
     """
-    fields = "|".join(f.name for f in COIN.fields if isinstance(f.dataType, T.DoubleType))
     odd = text.contains('NaN"') | text.contains('INF"') | text.contains('Infinity"')
-    return F.when(odd, F.regexp_replace(text, rf'("(?:{fields})"\s*:\s*)"[^"]*"', "$1null")).otherwise(text)
+    return F.when(odd, F.regexp_replace(text, rf'("(?:{_NUMBER_FIELDS})"\s*:\s*)"[^"]*"', "$1null")).otherwise(text)
 
 
 def _coins(elements: Column, values: Column) -> Column:
@@ -72,7 +73,7 @@ def _coins(elements: Column, values: Column) -> Column:
 
 
 def _variants(text: Column, path: str) -> Column:
-    return F.try_variant_get(F.try_parse_json(_without_nan(text)), path, "array<variant>")
+    return F.try_variant_get(F.try_parse_json(_finite(text)), path, "array<variant>")
 
 
 def envelope_from_json(text: Column | str) -> Column:
@@ -153,7 +154,11 @@ def body_elements(body: Column | str) -> Column:
 def encode_envelope(timestamp: Column, data: Column) -> Column:
     """UTF-8 JSON bytes of ``{"timestamp": ..., "data": [...]}``.
 
-    Null fields are written as ``null`` rather than left out.
+    Null fields are written as ``null`` rather than left out, and numbers that
+    aren't finite as bare ``NaN``, ``Infinity`` and ``-Infinity``.
     """
     envelope = F.struct(timestamp.alias("timestamp"), data.alias("data"))
-    return F.to_json(envelope, {"ignoreNullFields": "false"}).cast("binary")
+    text = F.to_json(envelope, {"ignoreNullFields": "false"})
+    odd = text.contains('"NaN"') | text.contains('Infinity"')
+    bare = F.regexp_replace(text, rf'("(?:{_NUMBER_FIELDS})":)"(NaN|-?Infinity)"', "$1$2")
+    return F.when(odd, bare).otherwise(text).cast("binary")

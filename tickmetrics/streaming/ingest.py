@@ -14,9 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickmetrics.functions.timeparse import parse_poll_time
 from tickmetrics.operators.messages import parse_flatten
-from tickmetrics.schemas import TICK, TICK_COLUMNS
 from tickmetrics.session import run_dir
-from tickmetrics.sources.tables import table_path
+from tickmetrics.sources.tables import read_tick_table, table_path
 from tickmetrics.sources.topic import read_topic_stream
 
 DEFAULT_TRIGGER = "30 seconds"
@@ -60,11 +59,6 @@ def start_tick_ingest(
     return writer.start()
 
 
-def read_tick_table(spark: SparkSession, table: str) -> DataFrame:
-    """Batch read of a tick table the ingest wrote (its nine columns)."""
-    return spark.read.schema(TICK).parquet(table).select(*TICK_COLUMNS)
-
-
 def backfill(spark: SparkSession, records: DataFrame, table: str, checkpoint: str) -> None:
     """Process every record available now into ``table`` and stop.
 
