@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import same_rows
@@ -9,10 +10,10 @@ from test_series import AS_OF, hand_series
 from helpers import ListSink
 from tickmetrics.operators.cycles import assign_cycles, cycle_metrics, cycle_replay, leaderboard_state_replay
 from tickmetrics.operators.lookback import normalize_ticks
-from tickmetrics.plans import replay
-from tickmetrics.plans.cycle import CycleSinks, lookback_metrics, run_analytics_cycle
+from tickmetrics.plans import analytics, replay
+from tickmetrics.plans.cycle import CycleSinks, lookback_metrics, run_analytics_cycle, run_cycle_into_tables
 from tickmetrics.schemas import METRIC_COLUMNS
-from tickmetrics.sources.catalog import append_to_table, replace_table_rows
+from tickmetrics.sources.catalog import CycleTables, append_to_table, replace_table_rows
 from tickmetrics.sources.tables import read_ticks
 
 
@@ -90,6 +91,58 @@ def test_cycle_into_catalog_tables(spark, scratch):
             spark.sql(f"DROP TABLE IF EXISTS {t}")
 
 
+@pytest.fixture()
+def cycle_tables(spark, scratch):
+    names = ("t_history", "t_gainers", "t_losers")
+    yield CycleTables(spark, *names, location=scratch)
+    for name in names:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _stored(spark):
+    history = spark.table("t_history").groupBy("cycle").count().collect()
+    boards = [[r.id for r in spark.table(t).orderBy("rank").collect()] for t in ("t_gainers", "t_losers")]
+    return {r["cycle"]: r["count"] for r in history}, *boards
+
+
+def test_a_repeated_cycle_adds_nothing(spark, cycle_tables):
+    ticks = spark.createDataFrame(hand_series(), "timestamp string, id string, symbol string, price double")
+    outcome = run_cycle_into_tables(ticks, AS_OF, cycle_tables)
+    once = _stored(spark)
+    assert outcome.ran and once[0] == {AS_OF: 117}
+    assert once[1] == ["stale", "gap", "up", "flat_a", "flat_b"] and len(once[2]) == 5
+    run_cycle_into_tables(ticks, AS_OF, cycle_tables)
+    assert _stored(spark) == once
+    run_cycle_into_tables(ticks.where("id = 'short'"), "2026-01-01 00:07:01", cycle_tables)
+    assert _stored(spark) == ({AS_OF: 117, "2026-01-01 00:07:01": 10}, [], [])
+    assert not run_cycle_into_tables(ticks, "2026-01-01 01:07:00", cycle_tables).ran
+    assert [f.simpleString() for f in spark.table("t_gainers").schema] == ["rank:int", "id:string", "symbol:string"]
+
+
+def test_an_interrupted_commit_is_completed_by_the_next_cycle(spark, cycle_tables, monkeypatch):
+    ticks = spark.createDataFrame(hand_series(), "timestamp string, id string, symbol string, price double")
+
+    def fail(*_):
+        raise OSError("made up for the test: the job dies between two tables")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr("tickmetrics.sources.catalog.replace_table_rows", fail)
+        run_cycle_into_tables(ticks, AS_OF, cycle_tables)
+    assert _stored(spark)[0] == {AS_OF: 117} and _stored(spark)[1] == []
+    assert not run_cycle_into_tables(ticks, "2026-01-01 01:07:00", cycle_tables).ran
+    assert _stored(spark)[0] == {AS_OF: 117} and _stored(spark)[1] == ["stale", "gap", "up", "flat_a", "flat_b"]
+
+
+def test_the_named_cycle_fills_all_three_tables(spark, sf001):
+    for _ in range(2):
+        rows = analytics.analytics_cycle(spark, sf001)
+    cycle = F.col("cycle") == analytics.DEFAULT_AS_OF
+    ok, why = same_rows(spark.table("metrics_history").where(cycle).drop("cycle").collect(), rows.collect())
+    assert ok and rows.count() > 0, why
+    for table, board in (("gainers", analytics.top_gainers), ("losers", analytics.top_losers)):
+        assert sorted(spark.table(table).collect()) == sorted(board(spark, sf001).collect())
+
+
 def test_a_replay_window_equals_the_same_cycles_of_the_full_replay(spark, sf001):
     start, end = "2026-03-02 02:00:00", "2026-03-02 03:00:00"
     for job in (replay.cycle_replay, replay.cycle_snapshots, replay.cycle_leaderboards, replay.cycle_counts):

@@ -18,8 +18,10 @@ from tickmetrics.functions.timeparse import parse_poll_time
 from tickmetrics.operators import lookback as lb
 from tickmetrics.operators import market, quality, ranking
 from tickmetrics.operators.series import last_row_metrics, with_series_metrics
-from tickmetrics.plans.cycle import lookback_metrics
-from tickmetrics.schemas import METRIC_COLUMNS
+from tickmetrics.plans.cycle import lookback_metrics, run_cycle_into_tables
+from tickmetrics.schemas import METRIC_COLUMNS, METRICS
+from tickmetrics.session import run_dir
+from tickmetrics.sources.catalog import CycleTables
 from tickmetrics.sources.tables import read_ticks
 
 # The replay point the named jobs use when no as_of is given.
@@ -94,8 +96,15 @@ def volatility(
 def analytics_cycle(
     spark: SparkSession, tables_dir: str, as_of: str | _dt.datetime = DEFAULT_AS_OF, lookback: str = LOOKBACK
 ) -> DataFrame:
-    """The metric rows one cycle appends to the history table."""
-    return _metrics(spark, tables_dir, as_of, lookback).select(*METRIC_COLUMNS)
+    """Run one cycle into the tables ``metrics_history``, ``gainers`` and ``losers``; return the rows it appended.
+
+    The tables are created under the shared folder if the catalog lacks them.
+    """
+    tables = CycleTables(spark, location=run_dir(spark, "cycle-tables"))
+    outcome = run_cycle_into_tables(read_ticks(spark, tables_dir), as_of, tables, lookback)
+    if not outcome.ran:
+        return spark.createDataFrame([], METRICS)
+    return spark.read.schema(METRICS).parquet(f"{outcome.folder}/history")
 
 
 def latest_per_key(

@@ -21,6 +21,7 @@ from tickmetrics.operators.lookback import DEFAULT_LOOKBACK, lookback_ticks
 from tickmetrics.operators.ranking import TOP_K, latest_per_key, rankable, top_board
 from tickmetrics.operators.series import with_series_metrics
 from tickmetrics.schemas import METRIC_COLUMNS
+from tickmetrics.sources.catalog import CycleTables
 
 Sink = Callable[[DataFrame], None]
 
@@ -51,10 +52,11 @@ class CycleSinks:
 
 @dataclass
 class CycleOutcome:
-    """What one cycle did."""
+    """What one cycle did, and the folder its outputs were written to first, if they were."""
 
     ran: bool
     n_ticks: int
+    folder: str | None = None
 
 
 def run_analytics_cycle(
@@ -86,3 +88,26 @@ def run_analytics_cycle(
         return CycleOutcome(ran=True, n_ticks=n_ticks)
     finally:
         metrics.unpersist()
+
+
+def run_cycle_into_tables(
+    ticks: DataFrame, as_of: str | _dt.datetime, tables: CycleTables, lookback: str = DEFAULT_LOOKBACK, k: int = TOP_K,
+    **series_options,
+) -> CycleOutcome:
+    """Run one cycle and commit its outputs to catalog tables.
+
+    Running a cycle again replaces its own rows and adds none. A cycle that was
+    interrupted while it was committed is completed first, even by a cycle that
+    itself has no ticks.
+    """
+    tables.finish()
+    folder = tables.new_folder()
+
+    def to(name: str) -> Sink:
+        return lambda df: df.write.parquet(f"{folder}/{name}")
+
+    outcome = run_analytics_cycle(ticks, as_of, CycleSinks(to("history"), to("gainers"), to("losers")), lookback, k, **series_options)
+    if outcome.ran:
+        outcome.folder = folder
+        tables.commit(str(as_of), folder)
+    return outcome

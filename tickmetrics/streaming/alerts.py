@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickmetrics.operators.alerts import DEFAULT_LEAST_CHANGE, DEFAULT_WITHIN, place_prices, slot_alerts
 from tickmetrics.operators.messages import parse_flatten
+from tickmetrics.plans.analytics import TYPED_TICKS_SQL, percent_change_sql
+from tickmetrics.plans.wire import PARSE_FLATTEN_SQL
 from tickmetrics.session import run_dir
 from tickmetrics.sources.tables import table_path
 from tickmetrics.sources.topic import read_topic_stream
@@ -57,3 +59,20 @@ def stream_price_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = read_topic_stream(spark, folder=table_path(tables_dir, "messages"))
     start_price_alerts(records, f"{base}/store", f"{base}/alerts", f"{base}/checkpoint", available_now=True).awaitTermination()
     return read_alerts(spark, f"{base}/alerts")
+
+
+# The same result in DuckDB SQL.
+STREAM_PRICE_ALERTS_SQL = f"""
+WITH ticks AS ({PARSE_FLATTEN_SQL}), typed AS ({TYPED_TICKS_SQL}), compared AS (
+  SELECT "timestamp", id, price, min(price) OVER before AS low, max(price) OVER before AS high
+  FROM typed WHERE "timestamp" IS NOT NULL AND price > 0 AND NOT isnan(price)
+  WINDOW before AS (PARTITION BY id ORDER BY "timestamp"
+                    RANGE BETWEEN INTERVAL 5 MINUTE PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+), changes AS (
+  SELECT DISTINCT "timestamp", id, price, 'up' AS direction, low AS base_price, {percent_change_sql("price", "low")} AS change
+  FROM compared
+  UNION ALL
+  SELECT DISTINCT "timestamp", id, price, 'down', high, {percent_change_sql("price", "high")} FROM compared
+)
+SELECT * FROM changes WHERE CASE direction WHEN 'up' THEN change >= 5 ELSE change <= -5 END
+"""
