@@ -68,6 +68,12 @@ KINDS = (
         "id_number", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "[0-9]-[0-9]", 0.5,
         "ssn|social|security|passport|insurance", always=False,
     ),
+    Kind(
+        "access_token",
+        r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}+",
+        "(?i)token|key|secret|passw|auth|bearer|credential", 0.5,
+        "token|[a-z_-]*key|[a-z_-]*secret|passw|auth|bearer|credential", always=False,
+    ),
 )
 #: Kinds with a fixed rule, in the order in which spans at one position are listed.
 RULED = ("email", "ip", "card", "phone")
@@ -184,8 +190,9 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Email addresses, IPv4 addresses, payment cards (14 to 19 digits that pass
     Luhn) and phone numbers in international form are always kept. Bank
-    accounts need their country's length and a valid mod-97 checksum, and numbers shaped like national ids
-    need a word nearby that says so. Spans of different kinds may overlap.
+    accounts need their country's length and a valid mod-97 checksum. Numbers
+    shaped like national ids, and access tokens (20 or more letters and digits
+    in one run) need a word nearby that says so. Spans of different kinds may overlap.
     Offsets count characters. Null and empty texts have no spans; all rows and
     other columns stay (``spans`` itself is replaced).
     """
@@ -236,5 +243,6 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select(
-        "doc_id", *map(count, RULED), F.sha2(written(ruled), 256).alias("base_sha256"), written(F.col("spans")).alias("spans")
+        "doc_id", *map(count, RULED), F.sha2(written(ruled), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )

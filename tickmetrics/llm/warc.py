@@ -47,33 +47,34 @@ def write_pages(pages: DataFrame, path: str, revisit_from: int = 0) -> None:
     Of equal payloads of at least ``revisit_from`` bytes only the page with the
     largest id is stored; the others refer to it. A null page has an empty
     payload, a null address an empty one. Archives are plain, so that many tasks
-    can read one. Pages repeated under one id are written as often.
+    can read one. Pages repeated under one id are written as often, and each
+    payload is judged by itself. Pages without an id are always stored.
     """
     html = F.coalesce("html", F.lit(""))
-    pages = pages.select(F.col("page_id"), "url", html.alias("html"))
-    sized = pages.select("page_id", payload_digest(F.col("html")).alias("digest"), F.octet_length("html").alias("n"))
-    sized = sized.where(F.col("n") >= revisit_from)
+    pages = pages.select(F.col("page_id"), "url", html.alias("html"), payload_digest(html).alias("digest"))
+    sized = pages.where(F.octet_length("html") >= revisit_from).select("page_id", "digest")
     stored = sized.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least"))
     stored = stored.where("least < refers_to").drop("least")
-    revisits = sized.join(stored, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    revisits = sized.join(stored, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
     # Written first, so that its true size decides how it is joined to the pages.
-    rows = pages.join(saved(revisits, "warc-revisits"), "page_id", "left")
+    rows = pages.join(saved(revisits, "warc-revisits"), ["page_id", "digest"], "left")
     revisit = F.col("refers_to").isNotNull()
 
     def line(name: str, value: Column) -> Column:
         return F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
 
     def name(page_id: str) -> Column:
-        return F.concat(F.lit("<urn:page:"), F.col(page_id).cast("string"), F.lit(">"))
+        return F.concat(F.lit("<urn:page:"), F.coalesce(F.col(page_id).cast("string"), F.lit("unknown")), F.lit(">"))
 
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     block = F.concat(F.lit(HTTP), F.when(revisit, "").otherwise(F.col("html")))
     record = F.concat(
         F.lit(OPENING.decode()),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", name("page_id")),
-        line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Date", F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Target-URI", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", " ")),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), payload_digest(F.col("html")))),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.when(revisit, F.concat(line("WARC-Profile", F.lit(PROFILE)), line("WARC-Refers-To", name("refers_to")))).otherwise(""),
         line("Payload-Length", F.octet_length("html").cast("string")),
         line("Content-Type", F.lit("application/http;msgtype=response")),
