@@ -7,7 +7,9 @@ import io
 import re
 
 from tickmetrics.plans import analytics, replay, wire
-from tickmetrics.sources.tables import read_messages
+from tickmetrics.plans.cycle import lookback_metrics
+from tickmetrics.schemas import METRIC_COLUMNS
+from tickmetrics.sources.tables import read_messages, read_ticks
 from tickmetrics.sources.topic import read_topic_stream
 from tickmetrics.streaming.ingest import start_tick_ingest
 
@@ -25,7 +27,7 @@ def _formatted(df) -> str:
 
 
 def test_cycle_reads_four_columns_and_pushes_the_lookback(spark, sf001):
-    text = _formatted(analytics.analytics_cycle(spark, sf001))
+    text = _formatted(lookback_metrics(read_ticks(spark, sf001), analytics.DEFAULT_AS_OF).select(*METRIC_COLUMNS))
     assert "ReadSchema: struct<timestamp:string,id:string,symbol:string,price:double>" in text
     assert "GreaterThanOrEqual(timestamp,2026-03-02)" in text
     # One shuffle moves the ticks; the two others only the last rows of each bucket, cut before they move.
@@ -69,7 +71,7 @@ def test_lookback_prunes_date_partitions(spark, sf001, scratch):
     read_messages(spark, sf001).write.parquet(source)
     start_tick_ingest(read_topic_stream(spark, folder=source), f"{scratch}/ticks.parquet", f"{scratch}/cp",
                       available_now=True, partition_by_date=True).awaitTermination()
-    job = analytics.analytics_cycle(spark, scratch, as_of="2026-03-03 00:05:00")
+    job = lookback_metrics(read_ticks(spark, scratch), "2026-03-03 00:05:00").select(*METRIC_COLUMNS)
     text = _formatted(job)
     assert "PartitionFilters: [" in text and "dt" in text.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert job.count() == 0
