@@ -9,38 +9,43 @@ words around each hit are compared before it counts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmetrics.llm.wordhash import mix, text_words
 from tickmetrics.sources.tables import read_table
 
-#: Word positions that count, for passages of at least this many words.
-SEEDS = ("1101001011", "1110010011", "1011100101")
-SPAN = len(SEEDS[0])
-#: Shorter items are looked for whole, down to this many words; still shorter ones say too little.
+#: Word positions that count. Whichever quarter of an item's words is replaced,
+#: one of these masks fits somewhere without touching a replaced word: the first
+#: ones in items of 10 to 24 words, the others in items of 5 to 9.
+SEEDS = ("110111", "111000101", "11010011", "110100011", "11111")
+SHORT_SEEDS = ("1111", "11011", "10111", "11101", "1100011")
+SHORT_WORDS = 9
+#: Items of fewer words say too little to be looked for.
 LEAST_WORDS = 5
-#: Words compared on each side of a hit, and the share that must be equal.
-MARGIN = 5
+#: Items up to this length are compared as a whole.
+WHOLE_WORDS = 24
+#: Words kept before and from the start of a hit: a whole item, or more words than such an item has.
+BEFORE, AFTER = 20, 25
+#: In longer items, the words before and from the start of a hit that are compared, and how many there must be.
+NEAR_BEFORE, NEAR_AFTER, NEAR_WORDS = 5, 15, 15
+#: The share of the compared words that must be equal.
 EQUAL = 0.75
 #: The filter has 2 ** FILTER_BITS places, whatever the size of the benchmark.
 FILTER_BITS = 23
 
+_MASKS = [np.flatnonzero([c == "1" for c in seed]) for seed in (*SEEDS, *SHORT_SEEDS)]
 _HITS = "id long, seed long, at long, around array<long>"
 
 
-def _masks() -> list[np.ndarray]:
-    whole = [np.arange(n) for n in range(LEAST_WORDS, SPAN)]
-    return [np.flatnonzero([c == "1" for c in seed]) for seed in SEEDS] + whole
-
-
-def _seed_hashes(words: np.ndarray, mask: np.ndarray, number: int, span: int) -> np.ndarray:
-    """The hash of one mask at every place where its span fits."""
-    n = len(words) - span + 1
+def _seed_hashes(words: np.ndarray, number: int) -> np.ndarray:
+    """The hash of mask ``number`` at every place where it fits."""
+    mask = _MASKS[number]
+    n = len(words) - int(mask[-1])
     total = np.full(max(n, 0), number + 1, np.uint64)
     for j in mask if n > 0 else ():
         total = total * np.uint64(0x9E3779B97F4A7C15) + words[j : j + n]
@@ -57,25 +62,28 @@ def _places(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _find_seeds(rows: DataFrame, wanted) -> DataFrame:
     """``id, seed, at, around`` for the seeds of ``(id, text)`` rows.
 
-    ``wanted`` is a broadcast filter and the lengths of short items, or None
-    for the benchmark itself, whose every item gives the seeds of its length.
+    ``wanted`` is a broadcast filter and whether there are short items, or None
+    for the benchmark itself, whose every item gives the seeds for its length.
     """
+    long_masks, short_masks = range(len(SEEDS)), range(len(SEEDS), len(_MASKS))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        masks = _masks()
         if wanted is not None:
-            table, lengths = wanted.value
+            table, any_short = wanted.value
         for whole in batches:
             for low in range(0, len(whole), 1000):
                 batch = whole.slice(low, 1000)
                 ids, out = batch.column(0).to_pylist(), ([], [], [], [])
                 for i, words in text_words(batch.column(1).cast(pa.large_binary()).to_pylist()):
+                    if wanted is not None:
+                        masks = (*long_masks, *short_masks) if any_short else long_masks
+                    elif len(words) < LEAST_WORDS:
+                        continue
+                    else:
+                        masks = short_masks if len(words) <= SHORT_WORDS else long_masks
                     padded = None
-                    for number, mask in enumerate(masks):
-                        span = SPAN if number < len(SEEDS) else len(mask)
-                        if span < SPAN and (len(words) != span if wanted is None else span not in lengths):
-                            continue
-                        seeds = _seed_hashes(words, mask, number, span)
+                    for number in masks:
+                        seeds = _seed_hashes(words, number)
                         at = np.arange(len(seeds))
                         if wanted is not None:
                             one, two = _places(seeds)
@@ -84,12 +92,12 @@ def _find_seeds(rows: DataFrame, wanted) -> DataFrame:
                         if not len(at):
                             continue
                         if padded is None:
-                            gap = np.zeros(MARGIN, np.uint64)
-                            padded = np.concatenate((gap, words, gap, np.zeros(SPAN, np.uint64))).view(np.int64)
+                            padded = np.concatenate((np.zeros(BEFORE, np.uint64), words, np.zeros(AFTER, np.uint64)))
+                            padded = padded.view(np.int64)
                         out[0].extend([ids[i]] * len(at))
                         out[1].append(seeds[at].view(np.int64))
                         out[2].append(at)
-                        out[3].extend(padded[p : p + SPAN + 2 * MARGIN] for p in at)
+                        out[3].extend(padded[p : p + BEFORE + AFTER] for p in at)
                 if out[0]:
                     yield pa.record_batch(
                         [
@@ -106,10 +114,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, at, equal_share``: the benchmark items that documents hold.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
-    ``text``; other columns are ignored. A document holds an item when, around
-    a common seed, at least three quarters of up to 20 words are the same. Words are
-    runs of non-whitespace with A-Z in lower case. ``at`` is the word at which
-    the best match begins. Items under five words and null texts match nothing.
+    ``text``; other columns are ignored. A document holds an item of up to 24
+    words when at least three quarters of them stand there, each in its place;
+    no such item is missed. It also holds an item when three quarters of the 15
+    to 20 words around a common seed are the same. Words are runs of
+    non-whitespace with A-Z in lower case. ``at`` is the word at which the best
+    common seed begins. Items under five words and null texts match nothing.
     """
     spark = docs.sparkSession
     items = _find_seeds(benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null"), None)
@@ -122,14 +132,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     table = np.zeros(1 << FILTER_BITS, bool)
     table[places] = True
     words = F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != ""))
-    short = benchmark.select(words.alias("n")).where(F.col("n").between(LEAST_WORDS, SPAN - 1)).distinct().collect()
-    wanted = spark.sparkContext.broadcast((table, {r["n"] for r in short}))
+    short = benchmark.where(words.between(LEAST_WORDS, SHORT_WORDS))
+    wanted = spark.sparkContext.broadcast((table, not short.isEmpty()))
 
     hits = _find_seeds(docs.select("doc_id", "text"), wanted).withColumnRenamed("id", "doc_id")
-    pairs = F.zip_with("item_around", "around", lambda a, b: F.when(a != 0, (a == b).cast("int")))
-    known = F.filter(pairs, lambda x: x.isNotNull())
-    share = F.aggregate(known, F.lit(0), lambda n, x: n + x) / F.size(known)
-    best = hits.join(items, "seed").withColumn("share", share).where(F.col("share") >= EQUAL)
+    same = F.zip_with("item_around", "around", lambda a, b: F.when(a != 0, (a == b).cast("int")))
+    near = F.slice("same", BEFORE - NEAR_BEFORE + 1, NEAR_BEFORE + NEAR_AFTER)
+
+    def share(pairs: Column, enough: Callable[[Column], Column]) -> Column:
+        known = F.filter(pairs, lambda x: x.isNotNull())
+        return F.when(enough(F.size(known)), F.aggregate(known, F.lit(0), lambda n, x: n + x) / F.size(known))
+
+    whole = share(F.col("same"), lambda n: n <= WHOLE_WORDS)
+    best = hits.join(items, "seed").withColumn("same", same)
+    best = best.withColumn("share", F.greatest(whole, share(near, lambda n: n >= NEAR_WORDS)))
+    best = best.where(F.col("share") >= EQUAL)
     return best.groupBy("doc_id", "item_id").agg(
         F.min_by("at", F.struct(-F.col("share"), "at")).alias("at"), F.max("share").alias("equal_share")
     )
