@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import time
 
 from pyspark.sql import functions as F
@@ -99,6 +100,20 @@ def test_retried_batch_changes_nothing(spark, sf001, scratch):
     assert ok, why
 
 
+def test_long_histories_are_kept_in_few_folders(spark, scratch):
+    ticks = spark.range(600).selectExpr(
+        "cast(timestamp_ntz'2026-03-02 00:00:00' + make_dt_interval(0, 0, cast(id as int)) as string) timestamp",
+        "'a' id", "'a' symbol", "cast(id as double) price",
+    )
+    refresher = CycleRefresher(f"{scratch}/store", f"{scratch}/out")
+    refresher(ticks, 0)
+    kept = read_cycle_table(spark, f"{scratch}/out")
+    assert kept.select("cycle_end").distinct().count() > 100
+    assert max(len(glob.glob(f"{scratch}/{name}/slot=*")) for name in ("store", "out")) <= 5
+    ok, why = same_rows(kept.collect(), cycle_replay(cycle_metrics(normalize_ticks(ticks))).collect())
+    assert ok, why
+
+
 def test_published_folder_feeds_the_ingest(spark, sf001, scratch):
     topic, table, cp = f"{scratch}/topic", f"{scratch}/table", f"{scratch}/cp"
     landed = read_responses(spark, sf001)

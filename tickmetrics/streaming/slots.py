@@ -13,6 +13,10 @@ was already stored. Each micro-batch therefore:
 Every step gives the same table when it is repeated, so a stopped or failed
 stream resumes from its checkpoint without loss or repeats.
 
+Slots are short, so a long history has very many. Neighbours are therefore
+stored and replaced together, as one folder of ``SLOTS_TOGETHER``: the number of
+files grows far slower than the history, and "slot" below means such a group.
+
 A slot that was touched by many batches has many small files. Once they are
 over a limit, its rows are written once more as one piece, which later batches
 read instead. The pieces that it replaces are removed when the next batch
@@ -29,9 +33,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickmetrics.functions.timeparse import floor_div
+
 DEFAULT_TRIGGER = "30 seconds"
 #: Batches whose files a slot may consist of before they are merged.
 MOST_PIECES = 8
+#: Neighbouring slots that share a folder.
+SLOTS_TOGETHER = 30
 
 
 def _replace_partitions(rows: DataFrame, path: str, *keys: str) -> None:
@@ -65,7 +73,8 @@ class SlotRefresher:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         self._remove_replaced(spark, batch_id)
-        rows = self.place(batch).withColumns({"batch": F.lit(batch_id), "merged": F.lit(0)})
+        rows = self._grouped(self.place(batch).withColumn("single", F.col("slot")))
+        rows = rows.withColumns({"batch": F.lit(batch_id), "merged": F.lit(0)})
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             touched = sorted(r["slot"] for r in rows.select("slot").distinct().collect())
@@ -77,9 +86,15 @@ class SlotRefresher:
         for slot in touched:
             self.written[slot].append((batch_id, 0))
         stored = self._stored(spark, touched, batch_id)
-        _replace_partitions(self.compute(stored.drop("batch", "merged")), self.output, "slot")
+        singles = stored.drop("batch", "merged", "slot").withColumnRenamed("single", "slot")
+        _replace_partitions(self._grouped(self.compute(singles)), self.output, "slot")
         self._merge(stored, batch_id)
 
+    @staticmethod
+    def _grouped(rows: DataFrame) -> DataFrame:
+        """``rows`` with the number of the slot's group as ``slot``."""
+        return rows.withColumn("slot", floor_div(F.col("slot"), SLOTS_TOGETHER))
+
     def _stored(self, spark: SparkSession, slots: list[int], batch_id: int) -> DataFrame:
         """All rows of ``slots`` up to this batch, from the last merged piece of each on."""
         folders = [f"{self.store}/slot={n}" for n in slots]
