@@ -55,8 +55,10 @@ def test_ingest_goes_on_when_a_waiting_file_is_deleted(spark, sf001, scratch):
             parse_flatten(batch).write.mode("append").parquet(table)
             seen.append(batch_id)
             if batch_id == 0:
-                done = {os.path.basename(f) for f in batch.inputFiles()}
+                with open(f"{scratch}/cp/sources/0/0") as log:
+                    done = log.read()
                 waiting = [f for f in glob.glob(f"{source}/*.parquet") if os.path.basename(f) not in done]
+                assert len(waiting) == len(glob.glob(f"{source}/*.parquet")) - 1
                 os.remove(waiting[0])
 
     records = read_topic_stream(spark, folder=source, max_files_per_trigger=1)
