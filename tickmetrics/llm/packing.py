@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmetrics.llm.tokenizing import PieceMemory, load_tokenizer, share_tokenizer
+from tickmetrics.llm.tokenizing import PieceMemory, share_tokenizer, word_encoder
 from tickmetrics.sources.tables import read_table
 
 #: Windows that are balanced together.
@@ -109,7 +109,7 @@ def place(sizes: list[int], capacity: int) -> list[list[tuple[int, int, int]]]:
 
 @lru_cache(maxsize=2)
 def _memory(name: str) -> PieceMemory:
-    return PieceMemory(load_tokenizer(name), lambda _, encoding: np.array(encoding.ids, "<u4").tobytes())
+    return PieceMemory(word_encoder(name).encode)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 1) -> DataFrame:
@@ -127,7 +127,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 32
-        memory, block, size = _memory(name), [], 0
+        encoder, memory, block, size = word_encoder(name), _memory(name), [], 0
 
         def flush():
             nonlocal sequence
@@ -147,7 +147,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
         for whole in batches:
             for at in range(0, len(whole), 200):
                 batch = whole.slice(at, 200)
-                texts = [(t or b"").split() for t in batch.column(1).cast(pa.large_binary()).to_pylist()]
+                texts = [encoder.words(t or b"") for t in batch.column(1).cast(pa.large_binary()).to_pylist()]
                 known = memory.look_up(texts)
                 for doc_id, pieces in zip(batch.column(0).to_pylist(), texts):
                     block.append((doc_id, b"".join(map(known.__getitem__, pieces)) + end))

@@ -72,10 +72,13 @@ def count_long_text(tokenizer: Tokenizer, text: str, chunk: int = CHUNK, overlap
 def _memories(name: str) -> tuple[PieceMemory, PieceMemory]:
     tokenizer = load_tokenizer(name)
 
-    def later(piece: bytes, encoding) -> int:
-        return UNSURE if len(piece) == 1 or piece.decode()[1].isspace() else len(encoding)
+    def first(pieces: list[bytes]) -> dict[bytes, int]:
+        return dict(zip(pieces, map(len, tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False))))
 
-    return PieceMemory(tokenizer, lambda _, encoding: len(encoding)), PieceMemory(tokenizer, later)
+    def later(pieces: list[bytes]) -> dict[bytes, int]:
+        return {p: UNSURE if len(p) == 1 or p.decode()[1].isspace() else n for p, n in first(pieces).items()}
+
+    return PieceMemory(first), PieceMemory(later)
 
 
 def _count_batch(name: str, texts: list[bytes], long_text: int) -> list[int]:
