@@ -13,7 +13,6 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -107,11 +106,6 @@ def place(sizes: list[int], capacity: int) -> list[list[tuple[int, int, int]]]:
     return windows + packed
 
 
-@lru_cache(maxsize=2)
-def _memory(name: str) -> PieceMemory:
-    return PieceMemory(word_encoder(name).encode)
-
-
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 1) -> DataFrame:
     """One row per piece of a document: its token ids and where they lie.
 
@@ -127,7 +121,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 32
-        encoder, memory, block, size = word_encoder(name), _memory(name), [], 0
+        encoder, block, size = word_encoder(name), [], 0
+        # Words are remembered for this task only, so that idle workers don't hold on to them.
+        memory = PieceMemory(encoder.encode)
 
         def flush():
             nonlocal sequence
